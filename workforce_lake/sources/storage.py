@@ -16,20 +16,28 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+# Reader options for landing CSV: all strings, nothing trimmed, and only a truly empty cell
+# is NULL. Spark's default null marker is the empty string, which would also turn a quoted
+# empty value ("") into NULL; a NUL character never occurs in text exports, so using it as
+# the marker keeps "" as an empty string while an empty cell still reads as NULL.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "inferSchema": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "mode": "PERMISSIVE",
+    "encoding": "UTF-8",
+}
+
+
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV with every column as a nullable string, values untouched.
 
-    No type inference, no trimming; an empty cell is NULL and ``NA`` stays text. A missing
-    path raises.
+    No type inference, no trimming; an empty cell is NULL, ``""`` is an empty string and
+    ``NA`` stays text. A missing path raises.
     """
-    return (spark.read
-            .option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE")
-            .option("encoding", "UTF-8")
-            .csv(path))
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -80,6 +88,16 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or the folder set
+    on the running context with ``setCheckpointDir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    return current.rsplit("/", 1)[0] if current else None
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the cluster's shared ``spark.checkpoint.dir``.
 
@@ -87,7 +105,7 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     visible to every executor and survives the loss of any one machine. The setting is read
     from the session; it must be set by whoever runs the job.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = checkpoint_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return table_path(root, f"{purpose}-{uuid.uuid4().hex[:12]}")

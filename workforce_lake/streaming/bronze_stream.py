@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from workforce_lake.operators.columns import AUDIT_SOURCE, AUDIT_TIMESTAMP
 from workforce_lake.sources.extracts import LANDING_TABLES
-from workforce_lake.sources.storage import read_csv_raw, read_parquet, table_path
+from workforce_lake.sources.storage import CSV_READ_OPTIONS, read_csv_raw, read_parquet, table_path
 
 
 def all_string_schema(columns: Sequence[str]) -> StructType:
@@ -39,11 +39,8 @@ def start_table_stream(spark: SparkSession, landing_root: str, bronze_root: str,
     """Start the stream for one table; with ``available_now`` it stops once every file present
     has been processed (in one or more micro-batches)."""
     source = table_path(landing_root, table)
-    reader = (spark.readStream.schema(schema)
-              .option("header", True)
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("encoding", "UTF-8"))
+    reader = spark.readStream.schema(schema).options(**{
+        k: v for k, v in CSV_READ_OPTIONS.items() if k != "inferSchema"})
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.csv(source)

@@ -16,6 +16,7 @@ from workforce_lake.functions.columns import quoted
 from workforce_lake.functions.punches import column_date, parse_punch
 from workforce_lake.operators.ranking import count_better_in_group
 from workforce_lake.operators.reshape import spread_across_cores, value_columns
+from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL
 
 SECONDS = "cnt_seconds_worked"
 ROLLING_DAYS = 28
@@ -253,3 +254,48 @@ def workday_outliers(attendance: DataFrame, z: float = 3.0) -> DataFrame:
     dev = F.col(SECONDS) - F.col("avg_seconds")
     return (stats.where((F.col("std_seconds") > 0) & (F.abs(dev) > z * F.col("std_seconds")))
             .withColumn("z_score", dev / F.col("std_seconds")))
+
+
+# --- Attendance reports in portable SQL (DuckDB dialect), used to test the plans above. ---
+
+# Badges present, days with a duration and mean seconds per working date.
+DAILY_ATTENDANCE_SQL = (
+    "SELECT dt_work, count(*)::BIGINT AS cnt_employees_present, "
+    "count(cnt_seconds_worked)::BIGINT AS cnt_with_duration, "
+    f"avg(cnt_seconds_worked)::DOUBLE AS avg_seconds_worked FROM ({FACT_ATTENDANCE_SQL}) "
+    "GROUP BY dt_work")
+
+# Days, seconds and days without a duration per employee and month.
+MONTHLY_HOURS_BY_EMPLOYEE_SQL = (
+    "SELECT fk_employee, CAST(date_trunc('month', dt_work) AS DATE) AS dt_month, "
+    "count(*)::BIGINT AS cnt_days_present, "
+    "coalesce(sum(cnt_seconds_worked), 0)::BIGINT AS cnt_seconds_worked, "
+    "count_if(cnt_seconds_worked IS NULL)::BIGINT AS cnt_null_days "
+    f"FROM ({FACT_ATTENDANCE_SQL}) GROUP BY 1, 2")
+
+# Seconds per month of 2025, one column per month.
+MONTHLY_HOURS_PIVOT_SQL = (
+    "SELECT fk_employee, " + ", ".join(
+        f"sum(cnt_seconds_worked) FILTER (WHERE year(dt_work) = 2025 AND month(dt_work) = {m})"
+        f"::BIGINT AS sec_m{m:02d}" for m in range(1, 13))
+    + f" FROM ({FACT_ATTENDANCE_SQL}) GROUP BY fk_employee")
+
+# Rows, distinct dates and mean seconds per ISO weekday.
+ATTENDANCE_BY_WEEKDAY_SQL = (
+    "SELECT CAST(isodow(dt_work) AS INTEGER) AS iso_weekday, count(*)::BIGINT AS cnt_days, "
+    "count(DISTINCT dt_work)::BIGINT AS cnt_dates, "
+    f"avg(cnt_seconds_worked)::DOUBLE AS avg_seconds_worked FROM ({FACT_ATTENDANCE_SQL}) "
+    "GROUP BY 1")
+
+# First clock-ins per hour of the day.
+ARRIVAL_HOUR_HISTOGRAM_SQL = (
+    "SELECT CAST(hour(ts_in) AS INTEGER) AS hour_of_day, count(*)::BIGINT AS cnt_days, "
+    f"count(DISTINCT fk_employee)::BIGINT AS cnt_employees FROM ({FACT_ATTENDANCE_SQL}) "
+    "GROUP BY 1")
+
+# Days and seconds over the trailing 28 calendar days, per worked day.
+ROLLING_FOUR_WEEK_SECONDS_SQL = (
+    "SELECT fk_employee, dt_work, count(*) OVER w AS cnt_days_in_window, "
+    "coalesce(sum(cnt_seconds_worked) OVER w, 0)::BIGINT AS cnt_seconds_28d "
+    f"FROM ({FACT_ATTENDANCE_SQL}) WINDOW w AS (PARTITION BY fk_employee ORDER BY dt_work "
+    "RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW)")

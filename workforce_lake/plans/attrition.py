@@ -21,7 +21,8 @@ from workforce_lake.operators.measures import (
 )
 from workforce_lake.operators.ranking import count_better_in_group
 from workforce_lake.plans.contracts import SURVEY_SCORES
-from workforce_lake.plans.gold import attendance_summary
+from workforce_lake.plans.gold import STAFF_SQL, attendance_summary
+from workforce_lake.plans.silver import SILVER_GENERAL_SQL
 
 
 def attrition_report(general: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -106,3 +107,45 @@ def by_overtime_band(profile: DataFrame, attendance: DataFrame) -> DataFrame:
         overtime_band("avg_seconds_worked", "cnt_standard_hours").alias("cat_overtime_band"),
         ATTRITION_FLAG)
     return turnover_by(banded, "cat_overtime_band")
+
+
+# --- The reports in portable SQL (DuckDB dialect), used to test the plans above. ---
+
+TURNOVER_SQL = (
+    "count(*)::BIGINT AS cnt_headcount, "
+    "count_if(is_attrited_last_year)::BIGINT AS cnt_attrited, "
+    "count(is_attrited_last_year)::BIGINT AS cnt_flagged, "
+    "CASE WHEN count(is_attrited_last_year) > 0 THEN 100.0::DOUBLE * "
+    "count_if(is_attrited_last_year) / count(is_attrited_last_year) END AS pct_turnover")
+
+
+def _turnover_by_sql(source: str, *by: str) -> str:
+    keys = ", ".join(by)
+    return f"SELECT {keys}, {TURNOVER_SQL} FROM ({source}) GROUP BY {keys}"
+
+
+# Turnover per stored silver department value.
+ATTRITION_REPORT_SQL = _turnover_by_sql(
+    f"SELECT * FROM ({SILVER_GENERAL_SQL}) WHERE employee_id IS NOT NULL", "cat_department")
+# Turnover per gold department label.
+ATTRITION_BY_DEPARTMENT_SQL = _turnover_by_sql(STAFF_SQL, "cat_department")
+# Turnover per gold role label and job level.
+ATTRITION_BY_ROLE_AND_LEVEL_SQL = _turnover_by_sql(STAFF_SQL, "cat_job_role", "lvl_job")
+# Turnover per age band.
+ATTRITION_BY_AGE_BAND_SQL = _turnover_by_sql(STAFF_SQL, "cat_age_band")
+# Turnover per tenure band.
+ATTRITION_BY_TENURE_BAND_SQL = _turnover_by_sql(STAFF_SQL, "cat_tenure_band")
+# Turnover per travel and marital-status label pair.
+ATTRITION_BY_TRAVEL_AND_MARITAL_SQL = _turnover_by_sql(
+    STAFF_SQL, "cat_business_travel", "cat_marital_status")
+# Turnover per years with the current manager.
+ATTRITION_BY_MANAGER_TENURE_SQL = _turnover_by_sql(STAFF_SQL, "cnt_years_with_curr_manager")
+# Turnover by department and role with subtotals and a grand total.
+ATTRITION_ROLLUP_DEPARTMENT_ROLE_SQL = (
+    f"SELECT cat_department, cat_job_role, {TURNOVER_SQL} FROM ({STAFF_SQL}) "
+    "GROUP BY ROLLUP (cat_department, cat_job_role)")
+# Headcount and leavers over all subsets of department, gender and marital status.
+HEADCOUNT_CUBE_SQL = (
+    "SELECT cat_department, cat_gender, cat_marital_status, count(*)::BIGINT AS cnt_headcount, "
+    f"count_if(is_attrited_last_year)::BIGINT AS cnt_attrited FROM ({STAFF_SQL}) "
+    "GROUP BY CUBE (cat_department, cat_gender, cat_marital_status)")

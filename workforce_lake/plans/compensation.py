@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from workforce_lake.functions.bands import share_pct
 from workforce_lake.operators.ranking import count_better_in_group
+from workforce_lake.plans.gold import STAFF_SQL
 
 INCOME = "amt_monthly_income"
 TOP_EARNERS = 5
@@ -94,3 +95,59 @@ def promotion_wait_by_level(staff: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cnt_employees"), F.count(wait).alias("cnt_known"),
         F.avg(wait).alias("avg_years_waiting"), F.max(wait).alias("max_years_waiting"),
         F.count_if(F.col("is_attrited_last_year")).alias("cnt_attrited"))
+
+
+# --- The reports in portable SQL (DuckDB dialect), used to test the plans above. ---
+
+_PAID_SQL = f"SELECT * FROM ({STAFF_SQL}) WHERE amt_monthly_income IS NOT NULL"
+
+# Income distribution per gold role label and level.
+INCOME_STATS_BY_ROLE_LEVEL_SQL = (
+    "SELECT cat_job_role, lvl_job, count(*)::BIGINT AS cnt_employees, "
+    "min(amt_monthly_income) AS amt_min, "
+    "quantile_cont(amt_monthly_income, 0.25)::DOUBLE AS amt_p25, "
+    "quantile_cont(amt_monthly_income, 0.5)::DOUBLE AS amt_p50, "
+    "quantile_cont(amt_monthly_income, 0.75)::DOUBLE AS amt_p75, "
+    "max(amt_monthly_income) AS amt_max, avg(amt_monthly_income)::DOUBLE AS amt_avg "
+    f"FROM ({_PAID_SQL}) GROUP BY cat_job_role, lvl_job")
+
+# Median income of women and men per gold role label.
+GENDER_PAY_GAP_BY_ROLE_SQL = (
+    "SELECT *, CASE WHEN amt_median_male <> 0 THEN 100.0::DOUBLE * "
+    "(amt_median_male - amt_median_female) / amt_median_male END AS pct_gap FROM ("
+    "SELECT cat_job_role, count_if(cat_gender = 'Female')::BIGINT AS cnt_female, "
+    "count_if(cat_gender = 'Male')::BIGINT AS cnt_male, "
+    "quantile_cont(amt_monthly_income, 0.5) FILTER (WHERE cat_gender = 'Female')::DOUBLE "
+    "AS amt_median_female, "
+    "quantile_cont(amt_monthly_income, 0.5) FILTER (WHERE cat_gender = 'Male')::DOUBLE "
+    "AS amt_median_male "
+    f"FROM ({_PAID_SQL}) WHERE cat_gender IN ('Female', 'Male') GROUP BY cat_job_role)")
+
+# Income over the median of the employee's role label and level.
+COMPA_RATIO_SQL = (
+    "SELECT employee_id, cat_job_role, lvl_job, amt_monthly_income, amt_group_median, "
+    "CASE WHEN amt_group_median <> 0 THEN amt_monthly_income / amt_group_median END "
+    "AS ratio_compa FROM (SELECT *, (quantile_cont(amt_monthly_income, 0.5) OVER "
+    f"(PARTITION BY cat_job_role, lvl_job))::DOUBLE AS amt_group_median FROM ({STAFF_SQL}))")
+
+# The five best-paid employees per department label, ties included.
+TOP_EARNERS_PER_DEPARTMENT_SQL = (
+    "SELECT * FROM (SELECT cat_department, employee_id, amt_monthly_income, "
+    "CAST(rank() OVER (PARTITION BY cat_department ORDER BY amt_monthly_income DESC) AS INTEGER) "
+    f"AS rank_in_department FROM ({_PAID_SQL})) WHERE rank_in_department <= 5")
+
+# Percentile position of income within the department label.
+INCOME_RANK_IN_DEPARTMENT_SQL = (
+    "SELECT employee_id, cat_department, amt_monthly_income, "
+    "CASE WHEN count(*) OVER w > 1 THEN (rank() OVER o - 1)::DOUBLE / (count(*) OVER w - 1) "
+    f"ELSE 0.0 END AS pct_rank FROM ({_PAID_SQL}) "
+    "WINDOW w AS (PARTITION BY cat_department), "
+    "o AS (PARTITION BY cat_department ORDER BY amt_monthly_income)")
+
+# Years since the last promotion per job level.
+PROMOTION_WAIT_BY_LEVEL_SQL = (
+    "SELECT lvl_job, count(*)::BIGINT AS cnt_employees, "
+    "count(cnt_years_since_last_promotion)::BIGINT AS cnt_known, "
+    "avg(cnt_years_since_last_promotion)::DOUBLE AS avg_years_waiting, "
+    "max(cnt_years_since_last_promotion) AS max_years_waiting, "
+    f"count_if(is_attrited_last_year)::BIGINT AS cnt_attrited FROM ({STAFF_SQL}) GROUP BY lvl_job")

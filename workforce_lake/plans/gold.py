@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from workforce_lake.functions.bands import age_band, tenure_band
 from workforce_lake.functions.cleansing import fill_placeholder, gold_label, standardize_case
 from workforce_lake.functions.punches import seconds_between
+from workforce_lake.functions.bands import AGE_BANDS, AGE_TOP_BAND, TENURE_BANDS, TENURE_TOP_BAND
+from workforce_lake.functions.cleansing import NULL_PLACEHOLDERS, UNKNOWN_LABEL
 from workforce_lake.plans.contracts import DIMENSIONS, SURVEY_SCORES
+from workforce_lake.plans.silver import SILVER_GENERAL_SQL
+from workforce_lake.plans.time_log import TIME_LOG_SQL
 
 CATEGORY_COLUMNS = tuple(f"cat_{d}" for d in DIMENSIONS)
 
@@ -131,3 +135,64 @@ def employee_features(profile: DataFrame, attendance: DataFrame) -> DataFrame:
         F.coalesce("cnt_days_present", F.lit(0).cast("bigint")).alias("cnt_days_present"),
         "avg_seconds_worked", "is_attrited_last_year")
 
+
+
+# --- Gold building blocks in portable SQL (DuckDB dialect), used to test the plans above. ---
+
+def _placeholder_sql(col: str) -> str:
+    tokens = ", ".join(f"'{t}'" for t in NULL_PLACEHOLDERS)
+    return f"({col} IS NULL OR lower(trim({col}, ' ')) IN ({tokens}))"
+
+
+def title_case_sql(col: str) -> str:
+    return ("array_to_string(list_transform(string_split(regexp_replace(trim(" + col
+            + ", ' '), ' {2,}', ' ', 'g'), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')")
+
+
+def gold_label_sql(col: str) -> str:
+    return f"CASE WHEN {_placeholder_sql(col)} THEN '{UNKNOWN_LABEL}' ELSE {title_case_sql(col)} END"
+
+
+def _band_sql(col: str, bands, top: str) -> str:
+    whens = " ".join(f"WHEN {col} < {b} THEN '{label}'" for b, label in bands)
+    return f"CASE WHEN {col} IS NULL OR {col} < 0 THEN '{UNKNOWN_LABEL}' {whens} ELSE '{top}' END"
+
+
+AGE_BAND_SQL = _band_sql("age_years", AGE_BANDS, AGE_TOP_BAND)
+TENURE_BAND_SQL = _band_sql("cnt_years_at_company", TENURE_BANDS, TENURE_TOP_BAND)
+
+# Employees with a non-NULL id, gold labels and both bands.
+STAFF_SQL = (
+    "SELECT * REPLACE (" + ", ".join(f"{gold_label_sql(c)} AS {c}" for c in CATEGORY_COLUMNS)
+    + f"), {AGE_BAND_SQL} AS cat_age_band, {TENURE_BAND_SQL} AS cat_tenure_band "
+    + f"FROM ({SILVER_GENERAL_SQL}) WHERE employee_id IS NOT NULL")
+
+# Placeholder categories replaced by 'Unknown', per silver row.
+HANDLE_NULLS_SQL = ("SELECT employee_id, " + ", ".join(
+    f"CASE WHEN {_placeholder_sql(c)} THEN '{UNKNOWN_LABEL}' ELSE {c} END AS {c}"
+    for c in CATEGORY_COLUMNS) + f" FROM ({SILVER_GENERAL_SQL})")
+
+# Categories trimmed, single-spaced and title-cased, per silver row.
+STANDARDIZE_CASE_SQL = ("SELECT employee_id, " + ", ".join(
+    f"{title_case_sql(c)} AS {c}" for c in CATEGORY_COLUMNS) + f" FROM ({SILVER_GENERAL_SQL})")
+
+# Tenure band and share of career at the company, per silver row.
+DERIVE_TENURE_SQL = (
+    f"SELECT employee_id, {TENURE_BAND_SQL} AS cat_tenure_band, "
+    "CASE WHEN cnt_total_working_years <> 0 THEN 100.0::DOUBLE * cnt_years_at_company "
+    f"/ cnt_total_working_years END AS pct_career_at_company FROM ({SILVER_GENERAL_SQL})")
+
+# Age band per silver row.
+AGE_BUCKETS_SQL = f"SELECT employee_id, {AGE_BAND_SQL} AS cat_age_band FROM ({SILVER_GENERAL_SQL})"
+
+# The six attribute dimensions with MD5 keys and employee counts.
+ATTRIBUTE_DIMENSIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, md5(cat_{d}) AS id_attr, cat_{d} AS cat_label, "
+    f"count(*)::BIGINT AS cnt_employees FROM ({STAFF_SQL}) GROUP BY cat_{d}"
+    for d in DIMENSIONS)
+
+# The attendance fact: seconds worked per time-log day.
+FACT_ATTENDANCE_SQL = (
+    "SELECT employee_id AS fk_employee, date AS dt_work, ts_in, ts_out, "
+    "CASE WHEN ts_out >= ts_in THEN date_diff('second', ts_in, ts_out) END::BIGINT "
+    f"AS cnt_seconds_worked FROM ({TIME_LOG_SQL})")

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from workforce_lake.functions.columns import quoted
 from workforce_lake.operators.columns import audit_columns, drop_audit_columns
 from workforce_lake.operators.dedup import dedup_by_key
-from workforce_lake.plans.contracts import TableContract
+from workforce_lake.functions.cleansing import (
+    BUSINESS_TRAVEL_LABELS,
+    FALSE_TOKENS,
+    INTEGER_PATTERN,
+    MARITAL_STATUSES,
+    TRUE_TOKENS,
+)
+from workforce_lake.plans.contracts import EMPLOYEE_SURVEY, GENERAL_DATA, MANAGER_SURVEY, TableContract
 from workforce_lake.sources.storage import is_empty, read_parquet, table_path, write_parquet
 
 
@@ -55,3 +62,39 @@ def run_silver_job(spark: SparkSession, contract: TableContract, bronze_root: st
     out = audit_columns(silver_frame(bronze, contract), source, loaded_at)
     write_parquet(out, target)
     return read_parquet(spark, target).count()
+
+
+# --- The same silver rules in portable SQL (DuckDB dialect), used to test the plans above. ---
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_rule(rule: str, col: str) -> str:
+    c = f'"{col}"'
+    v = f"lower(trim({c}, ' '))"
+    if rule == "int":
+        return f"TRY_CAST(regexp_extract(trim({c}, ' '), '{INTEGER_PATTERN}', 1) AS INTEGER)"
+    if rule == "bool":
+        return (f"CASE WHEN {v} IN ({_sql_list(TRUE_TOKENS)}) THEN true "
+                f"WHEN {v} IN ({_sql_list(FALSE_TOKENS)}) THEN false END")
+    if rule == "travel":
+        whens = " ".join(f"WHEN '{k}' THEN '{lab}'" for k, lab in BUSINESS_TRAVEL_LABELS.items())
+        return f"CASE {v} {whens} END"
+    if rule == "marital":
+        return f"CASE WHEN {v} IN ({_sql_list(MARITAL_STATUSES)}) THEN {c} END"
+    return c
+
+
+def silver_sql(contract: TableContract) -> str:
+    """SELECT producing the silver rows of ``contract`` from the raw table of the same name."""
+    cols = ",\n    ".join(f"{_sql_rule(c.rule, c.landing)} AS {c.silver}" for c in contract.columns)
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in contract.silver_columns[1:])
+    return (f"SELECT * FROM (SELECT\n    {cols}\n  FROM {contract.table}) "
+            f"QUALIFY row_number() OVER (PARTITION BY {contract.key} ORDER BY {order}) = 1")
+
+
+# Silver general_data, employee_survey_data and manager_survey_data in SQL.
+SILVER_GENERAL_SQL = silver_sql(GENERAL_DATA)
+SILVER_EMPLOYEE_SURVEY_SQL = silver_sql(EMPLOYEE_SURVEY)
+SILVER_MANAGER_SURVEY_SQL = silver_sql(MANAGER_SURVEY)

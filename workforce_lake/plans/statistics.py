@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_lake.operators.measures import ATTRITION_FLAG, turnover_aggregates, with_turnover_pct
-from workforce_lake.plans.gold import CATEGORY_COLUMNS
+from workforce_lake.plans.attrition import TURNOVER_SQL
+from workforce_lake.plans.gold import CATEGORY_COLUMNS, STAFF_SQL
 
 # Numeric measures of the employee master compared pairwise, in reporting order.
 CORRELATED_MEASURES = (
@@ -136,3 +137,11 @@ def stratified_sample_by_department(staff: DataFrame, fraction: float = 0.1,
     sampled at the same rate; reproducible for a given seed."""
     return staff.where(keep_with_probability("employee_id", fraction, seed)).select(
         "employee_id", "cat_department")
+
+
+# One-row workforce summary in portable SQL (DuckDB dialect), used to test the plan above.
+WORKFORCE_KPIS_SQL = (
+    f"SELECT {TURNOVER_SQL}, avg(age_years)::DOUBLE AS avg_age_years, "
+    "avg(cnt_years_at_company)::DOUBLE AS avg_years_at_company, "
+    "avg(amt_monthly_income)::DOUBLE AS avg_monthly_income, "
+    f"count(DISTINCT cat_department)::BIGINT AS cnt_departments FROM ({STAFF_SQL})")

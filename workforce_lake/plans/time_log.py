@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce_lake.functions.cleansing import parse_int
+from workforce_lake.functions.cleansing import INTEGER_PATTERN, parse_int
 from workforce_lake.functions.columns import quoted
-from workforce_lake.functions.punches import parse_punch, seconds_between, time_of_day
+from workforce_lake.functions.punches import PUNCH_PATTERN, parse_punch, seconds_between, time_of_day
 from workforce_lake.operators.columns import audit_columns
 from workforce_lake.operators.reshape import spread_across_cores, value_columns
 from workforce_lake.plans.contracts import TIME_LOG
@@ -118,3 +118,47 @@ def run_time_log_job(spark: SparkSession, bronze_root: str, silver_root: str,
     out = audit_columns(time_log_frame(in_sheet, out_sheet), f"{in_path},{out_path}", loaded_at)
     write_parquet(out, target)
     return read_parquet(spark, target).count()
+
+
+# --- The punch days in portable SQL (DuckDB dialect), used to test the plans above. ---
+
+def _sheet_cells_sql(table: str, side: str) -> str:
+    return (f"SELECT '{side}' AS side, employee_id AS raw_id, cell FROM "
+            f"(UNPIVOT {table} ON COLUMNS(* EXCLUDE (employee_id)) INTO NAME col VALUE cell)")
+
+
+# Per employee and date: earliest clock-in and latest clock-out (either may be NULL).
+PUNCH_DAYS_SQL = f"""
+SELECT employee_id, CAST(ts AS DATE) AS date,
+       min(ts) FILTER (WHERE side = 'in') AS ts_in,
+       max(ts) FILTER (WHERE side = 'out') AS ts_out
+FROM (
+  SELECT side,
+         TRY_CAST(regexp_extract(trim(raw_id, ' '), '{INTEGER_PATTERN}', 1) AS INTEGER) AS employee_id,
+         CASE WHEN regexp_full_match(trim(cell, ' '), '{PUNCH_PATTERN.strip("^$")}')
+              THEN TRY_CAST(trim(cell, ' ') AS TIMESTAMP) END AS ts
+  FROM ({_sheet_cells_sql("in_time", "in")} UNION ALL {_sheet_cells_sql("out_time", "out")})
+) WHERE employee_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# The silver time log without audit columns.
+TIME_LOG_SQL = f"""
+SELECT employee_id, date, strftime(ts_in, '%H:%M:%S') AS time_in,
+       strftime(ts_out, '%H:%M:%S') AS time_out, ts_in, ts_out
+FROM ({PUNCH_DAYS_SQL}) WHERE ts_in IS NOT NULL AND ts_out IS NOT NULL
+"""
+
+# Days with punches on one side only.
+ONE_SIDED_PUNCH_DAYS_SQL = f"""
+SELECT employee_id, date, CASE WHEN ts_out IS NULL THEN 'out' ELSE 'in' END AS side_missing,
+       coalesce(ts_in, ts_out) AS ts_present
+FROM ({PUNCH_DAYS_SQL}) WHERE (ts_in IS NULL) <> (ts_out IS NULL)
+"""
+
+# Time-log days whose last clock-out precedes the first clock-in.
+NEGATIVE_SHIFT_DAYS_SQL = f"""
+SELECT employee_id, date, ts_in, ts_out,
+       CAST(date_diff('second', ts_out, ts_in) AS BIGINT) AS cnt_seconds_short
+FROM ({TIME_LOG_SQL}) WHERE ts_out < ts_in
+"""

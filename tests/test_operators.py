@@ -7,7 +7,6 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from workforce_lake.operators import (
     audit_columns,
@@ -110,4 +109,3 @@ def test_count_better_without_groups(spark):
     df = spark.createDataFrame(rows, "i int, v int")
     got = {r.i: (r.cnt_better, r.cnt_group) for r in count_better_in_group(df, [], "v").collect()}
     assert got == {i: b for i, b in _brute_better([(0, v) for _, v in rows], False).items()}
-    assert F is not None

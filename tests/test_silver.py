@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 import pytest
 
 import brute_force as bf
@@ -83,4 +82,3 @@ def test_time_log_matches_brute_force(spark, odd_dir):
     expected = bf.time_log(ins.toPandas(), outs.toPandas())
     got = {(r.employee_id, r.date): [r.ts_in, r.ts_out] for r in time_log_frame(ins, outs).collect()}
     assert got == {k: list(v) for k, v in expected.items()}
-    assert isinstance(pd.Timestamp.now(), pd.Timestamp)

@@ -9,6 +9,8 @@ lake instead, build ``Workforce.from_silver`` and call the function in ``plans``
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce_lake.plans import (
@@ -25,6 +27,8 @@ from workforce_lake.plans import (
 from workforce_lake.plans.workforce import Workforce
 from workforce_lake.sources.extracts import EMPLOYEE_SURVEY, GENERAL_DATA, IN_TIME, MANAGER_SURVEY, OUT_TIME
 
+log = logging.getLogger(__name__)
+
 
 def _w(spark: SparkSession, root: str) -> Workforce:
     return Workforce.from_extracts(spark, root)
@@ -315,9 +319,9 @@ def stratified_sample_by_department(spark: SparkSession, root: str) -> DataFrame
 
 
 def attrition_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Attrition probability per employee; the holdout AUC is logged by Spark's driver."""
+    """Attrition probability per employee; the holdout AUC is logged."""
     result = modelling.train_attrition_model(_w(spark, root).features)
-    spark.sparkContext.setJobDescription(f"attrition model holdout AUC={result.holdout_auc}")
+    log.info("attrition model: holdout area under ROC = %s", result.holdout_auc)
     return result.scores
 
 

@@ -2,16 +2,20 @@
 
 The store keeps, per employee and date, the earliest clock-in and the latest clock-out seen so
 far, including days that have only one side yet, so a later batch can complete a pair or move
-a time. Merging is associative and commutative (a min and a max), so batches may arrive in any
-order and the result equals a full rebuild.
-
-Parquet cannot be read and overwritten by one plan, so each merge writes a new version folder
-``state/v=<n>``; only versions with a ``_SUCCESS`` marker are ever read, which makes a merge
-that stopped half-way invisible. ``time_log`` is rewritten from the newest version.
+a time. Merging is a min and a max, so batches may arrive in any order, the result equals a
+full rebuild, and applying the same batch twice changes nothing.
+
+Both stored tables, ``state`` and ``time_log``, are Parquet partitioned by ``dt_month``. A
+batch is first reduced to one row per employee and date (kept in memory for two passes),
+then only the months it touches are read back (partition pruning), merged, staged under the
+shared checkpoint folder and written over exactly those month partitions (dynamic partition
+overwrite). A year of state is never rewritten for one month of punches. A merge that stops
+part-way is repaired by applying the same batch again.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +26,21 @@ from workforce_lake.plans.time_log import (
     paired_days,
     side_partials,
 )
-from workforce_lake.sources.storage import list_dirs, path_exists, read_parquet, table_path, write_parquet
+from workforce_lake.sources.storage import (
+    delete_path,
+    path_exists,
+    read_parquet,
+    shared_work_dir,
+    table_path,
+)
+
+STATE_COLUMNS = ("employee_id", "date", "ts_in", "ts_out")
+MONTH = "dt_month"
+
 
-STATE_SCHEMA = "employee_id int, date date, ts_in timestamp_ntz, ts_out timestamp_ntz"
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(path))
 
 
 class TimeLogStore:
@@ -33,53 +49,47 @@ class TimeLogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state_root = table_path(self.root, "state")
-
-    def _versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.state_root):
-            if name.startswith("v=") and name[2:].isdigit():
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _version_path(self, v: int) -> str:
-        return table_path(self.state_root, f"v={v:06d}")
-
-    def current_version(self) -> int | None:
-        """The newest version whose write completed."""
-        done = [v for v in self._versions()
-                if path_exists(self.spark, table_path(self._version_path(v), "_SUCCESS"))]
-        return done[-1] if done else None
+        self.state_path = table_path(self.root, "state")
+        self.time_log_path = table_path(self.root, "time_log")
 
     def state(self) -> DataFrame:
         """Per employee and date: earliest in and latest out seen so far (either may be NULL)."""
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return read_parquet(self.spark, self._version_path(v))
+        if not path_exists(self.spark, self.state_path):
+            return self.spark.createDataFrame(
+                [], "employee_id int, date date, ts_in timestamp_ntz, ts_out timestamp_ntz")
+        return read_parquet(self.spark, self.state_path).select(*STATE_COLUMNS)
 
-    def apply(self, in_batch: DataFrame, out_batch: DataFrame) -> int:
-        """Merge one batch of both sheets (same id column, any subset of day columns).
+    def apply(self, in_batch: DataFrame, out_batch: DataFrame) -> list:
+        """Merge one batch of both sheets (the id column and any subset of day columns).
 
-        One union and one aggregate on ``(employee_id, date)``; the new version is written
-        under a fresh folder and becomes current only once complete. Returns its number.
+        Returns the months whose partitions were rewritten.
         """
-        partials = (self.state()
-                    .unionByName(side_partials(in_batch, IN_SIDE))
-                    .unionByName(side_partials(out_batch, OUT_SIDE)))
-        merged = merge_punch_days(partials)
-        versions = self._versions()
-        v = (versions[-1] + 1) if versions else 1
-        write_parquet(merged, self._version_path(v))
-        write_parquet(self.time_log_from(read_parquet(self.spark, self._version_path(v))),
-                      table_path(self.root, "time_log"))
-        return v
-
-    @staticmethod
-    def time_log_from(state: DataFrame) -> DataFrame:
-        return paired_days(state)
+        batch = merge_punch_days(side_partials(in_batch, IN_SIDE)
+                                 .unionByName(side_partials(out_batch, OUT_SIDE)))
+        # Kept for the two passes below (months, then merge); a lost block is recomputed.
+        batch = batch.withColumn(MONTH, F.trunc("date", "month")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        # One row per calendar month the batch touches: a handful of values.
+        months = [r[MONTH] for r in batch.select(MONTH).distinct().collect()]
+        if months:
+            current = (read_parquet(self.spark, self.state_path).where(F.col(MONTH).isin(months))
+                       if path_exists(self.spark, self.state_path) else None)
+            parts = batch if current is None else current.unionByName(batch)
+            merged = merge_punch_days(parts.drop(MONTH)).withColumn(
+                MONTH, F.trunc("date", "month"))
+            staged_state = shared_work_dir(self.spark, "time-log-merge")
+            merged.write.partitionBy(MONTH).parquet(staged_state)
+            merged = read_parquet(self.spark, staged_state)
+            _overwrite_months(merged.select(*STATE_COLUMNS, MONTH), self.state_path)
+            _overwrite_months(paired_days(merged).withColumn(MONTH, F.trunc("date", "month")),
+                              self.time_log_path)
+            delete_path(self.spark, staged_state)
+        batch.unpersist()
+        return sorted(months)
 
     def time_log(self) -> DataFrame:
         """The stored time log: days with both sides, silver columns without audit."""
-        return self.time_log_from(self.state()).select(
-            F.col("employee_id").cast("int"), "date", "time_in", "time_out", "ts_in", "ts_out")
+        if not path_exists(self.spark, self.time_log_path):
+            return paired_days(self.state())
+        return read_parquet(self.spark, self.time_log_path).select(
+            "employee_id", "date", "time_in", "time_out", "ts_in", "ts_out")

@@ -322,3 +322,20 @@ def test_stratified_sample_is_reproducible(spark, odd_dir):
     a = sorted(jobs.stratified_sample_by_department(spark, odd_dir).collect())
     b = sorted(jobs.stratified_sample_by_department(spark, odd_dir).collect())
     assert a == b and len({r.employee_id for r in a}) == len(a)
+
+
+def test_attrition_by_survey_response(spark, odd_dir, raw, staff):
+    answered = {
+        t: {r[0] for r in bf.clean_rows(raw[t], spec) if r[0] is not None}
+        for t, spec in (("employee_survey_data", bf.EMPLOYEE_SURVEY),
+                        ("manager_survey_data", bf.MANAGER_SURVEY))}
+    groups = defaultdict(list)
+    for e in staff:
+        for t, ids in answered.items():
+            groups[(t, e["employee_id"] in ids)].append(e["is_attrited_last_year"])
+    got = {(r.survey_name, r.is_responded): tuple(r)[2:]
+           for r in jobs.attrition_by_survey_response(spark, odd_dir).collect()}
+    assert set(got) == set(groups)
+    for k, flags in groups.items():
+        exp = bf.turnover(flags)
+        assert got[k][:3] == exp[:3] and _close(got[k][3], exp[3])

@@ -43,6 +43,8 @@ SQL_BY_REPORT = {
     "rolling_four_week_seconds": attendance.ROLLING_FOUR_WEEK_SECONDS_SQL,
     "one_sided_punch_days": time_log.ONE_SIDED_PUNCH_DAYS_SQL,
     "negative_shift_days": time_log.NEGATIVE_SHIFT_DAYS_SQL,
+    "attrition_by_education": attrition.ATTRITION_BY_EDUCATION_SQL,
+    "salary_hike_by_performance": compensation.SALARY_HIKE_BY_PERFORMANCE_SQL,
 }
 
 

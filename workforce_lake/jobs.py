@@ -121,6 +121,17 @@ def attrition_by_overtime_band(spark: SparkSession, root: str) -> DataFrame:
     return attrition.by_overtime_band(w.profile, w.attendance)
 
 
+def attrition_by_education(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover per education level and education-field label."""
+    return attrition.by_education(_w(spark, root).staff)
+
+
+def attrition_by_survey_response(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover of survey respondents against non-respondents, per survey."""
+    w = _w(spark, root)
+    return attrition.by_survey_response(w.staff, w.employee_survey, w.manager_survey)
+
+
 def attrition_by_manager_tenure(spark: SparkSession, root: str) -> DataFrame:
     return attrition.by_manager_tenure(_w(spark, root).staff)
 
@@ -155,6 +166,11 @@ def income_rank_in_department(spark: SparkSession, root: str) -> DataFrame:
     return compensation.income_rank_in_department(_w(spark, root).staff)
 
 
+def salary_hike_by_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Salary raises per performance rating and job level."""
+    return compensation.salary_hike_by_performance(_w(spark, root).profile)
+
+
 def promotion_wait_by_level(spark: SparkSession, root: str) -> DataFrame:
     return compensation.promotion_wait_by_level(_w(spark, root).staff)
 

@@ -55,6 +55,33 @@ def by_manager_tenure(staff: DataFrame) -> DataFrame:
     return turnover_by(staff, "cnt_years_with_curr_manager")
 
 
+def by_education(staff: DataFrame) -> DataFrame:
+    """Turnover per education level and gold education-field label."""
+    return turnover_by(staff, "lvl_education", "cat_education_field")
+
+
+def by_survey_response(staff: DataFrame, employee_survey: DataFrame,
+                       manager_survey: DataFrame) -> DataFrame:
+    """Turnover of employees who answered each survey against those who did not.
+
+    One row per survey table and ``is_responded``; presence counts whatever the scores.
+    Survey ids are reduced to distinct non-NULL ids before the join, which reuses the hash
+    partitioning on ``employee_id``.
+    """
+    def ids(survey: DataFrame, flag: str) -> DataFrame:
+        return (survey.where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
+                .withColumn(flag, F.lit(True)))
+    joined = (staff.select("employee_id", ATTRITION_FLAG)
+              .join(ids(employee_survey, "_es"), "employee_id", "left")
+              .join(ids(manager_survey, "_ms"), "employee_id", "left"))
+    stacked = joined.select(ATTRITION_FLAG, F.inline(F.array(
+        F.struct(F.lit("employee_survey_data").alias("survey_name"),
+                 F.col("_es").isNotNull().alias("is_responded")),
+        F.struct(F.lit("manager_survey_data").alias("survey_name"),
+                 F.col("_ms").isNotNull().alias("is_responded")))))
+    return turnover_by(stacked, "survey_name", "is_responded")
+
+
 def rollup_department_role(staff: DataFrame) -> DataFrame:
     """Department × role detail, a subtotal per department (role NULL) and a grand total
     (both NULL). Gold labels are never NULL, so the NULLs only mark totals."""
@@ -113,10 +140,10 @@ def by_overtime_band(profile: DataFrame, attendance: DataFrame) -> DataFrame:
 
 TURNOVER_SQL = (
     "count(*)::BIGINT AS cnt_headcount, "
-    "count_if(is_attrited_last_year)::BIGINT AS cnt_attrited, "
+    "count(*) FILTER (WHERE is_attrited_last_year)::BIGINT AS cnt_attrited, "
     "count(is_attrited_last_year)::BIGINT AS cnt_flagged, "
     "CASE WHEN count(is_attrited_last_year) > 0 THEN 100.0::DOUBLE * "
-    "count_if(is_attrited_last_year) / count(is_attrited_last_year) END AS pct_turnover")
+    "count(*) FILTER (WHERE is_attrited_last_year) / count(is_attrited_last_year) END AS pct_turnover")
 
 
 def _turnover_by_sql(source: str, *by: str) -> str:
@@ -147,5 +174,7 @@ ATTRITION_ROLLUP_DEPARTMENT_ROLE_SQL = (
 # Headcount and leavers over all subsets of department, gender and marital status.
 HEADCOUNT_CUBE_SQL = (
     "SELECT cat_department, cat_gender, cat_marital_status, count(*)::BIGINT AS cnt_headcount, "
-    f"count_if(is_attrited_last_year)::BIGINT AS cnt_attrited FROM ({STAFF_SQL}) "
+    f"count(*) FILTER (WHERE is_attrited_last_year)::BIGINT AS cnt_attrited FROM ({STAFF_SQL}) "
     "GROUP BY CUBE (cat_department, cat_gender, cat_marital_status)")
+# Turnover per education level and gold education-field label.
+ATTRITION_BY_EDUCATION_SQL = _turnover_by_sql(STAFF_SQL, "lvl_education", "cat_education_field")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from workforce_lake.functions.bands import share_pct
 from workforce_lake.operators.ranking import count_better_in_group
 from workforce_lake.plans.gold import STAFF_SQL
+from workforce_lake.plans.silver import SILVER_MANAGER_SURVEY_SQL
 
 INCOME = "amt_monthly_income"
 TOP_EARNERS = 5
@@ -88,6 +89,18 @@ def income_rank_in_department(staff: DataFrame) -> DataFrame:
     return ranked.select("employee_id", "cat_department", INCOME, pct.alias("pct_rank"))
 
 
+def salary_hike_by_performance(profile: DataFrame) -> DataFrame:
+    """Salary raises per manager performance rating and job level: do raises follow ratings?
+
+    Employees without a rating form the NULL rating group; the median is exact.
+    """
+    hike = F.col("pct_salary_hike")
+    return profile.groupBy("lvl_performance_rating", "lvl_job").agg(
+        F.count(F.lit(1)).alias("cnt_employees"), F.count(hike).alias("cnt_known"),
+        F.avg(hike).alias("avg_pct_salary_hike"),
+        F.percentile(hike, 0.5).alias("med_pct_salary_hike"))
+
+
 def promotion_wait_by_level(staff: DataFrame) -> DataFrame:
     """Years since the last promotion per job level, with leavers."""
     wait = F.col("cnt_years_since_last_promotion")
@@ -150,4 +163,14 @@ PROMOTION_WAIT_BY_LEVEL_SQL = (
     "count(cnt_years_since_last_promotion)::BIGINT AS cnt_known, "
     "avg(cnt_years_since_last_promotion)::DOUBLE AS avg_years_waiting, "
     "max(cnt_years_since_last_promotion) AS max_years_waiting, "
-    f"count_if(is_attrited_last_year)::BIGINT AS cnt_attrited FROM ({STAFF_SQL}) GROUP BY lvl_job")
+    f"count(*) FILTER (WHERE is_attrited_last_year)::BIGINT AS cnt_attrited FROM ({STAFF_SQL}) GROUP BY lvl_job")
+
+# Salary raises per performance rating and job level (manager ratings joined to employees).
+SALARY_HIKE_BY_PERFORMANCE_SQL = (
+    "SELECT m.lvl_performance_rating, s.lvl_job, count(*)::BIGINT AS cnt_employees, "
+    "count(s.pct_salary_hike)::BIGINT AS cnt_known, "
+    "avg(s.pct_salary_hike)::DOUBLE AS avg_pct_salary_hike, "
+    "quantile_cont(s.pct_salary_hike, 0.5)::DOUBLE AS med_pct_salary_hike "
+    f"FROM ({STAFF_SQL}) s LEFT JOIN (SELECT * FROM ({SILVER_MANAGER_SURVEY_SQL}) "
+    "WHERE employee_id IS NOT NULL) m ON s.employee_id = m.employee_id "
+    "GROUP BY m.lvl_performance_rating, s.lvl_job")

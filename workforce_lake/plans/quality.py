@@ -114,15 +114,17 @@ def orphan_employee_ids(general_raw: DataFrame, others: Mapping[str, DataFrame])
         ids = _raw_ids(df, name)
         used = ids if used is None else used.unionByName(ids)
     counts = used.groupBy("source_table", "employee_id").agg(F.count(F.lit(1)).alias("cnt_rows"))
+    # Distinct master ids: repeated master rows never pile up on one join key, and the
+    # aggregate's hash partitioning on the id is reused by the join.
     master = general_raw.select(parse_int(quoted(general_raw.columns[0])).alias("employee_id")) \
-        .where(F.col("employee_id").isNotNull())
+        .where(F.col("employee_id").isNotNull()).distinct()
     return counts.join(master, "employee_id", "left_anti").select(
         "source_table", "employee_id", "cnt_rows")
 
 
 def employees_without_attendance(profile: DataFrame, attendance: DataFrame) -> DataFrame:
     """Employees of the fact with no attendance day at all."""
-    present = attendance.select(F.col("fk_employee").alias("employee_id"))
+    present = attendance.select(F.col("fk_employee").alias("employee_id")).distinct()
     return profile.join(present, "employee_id", "left_anti").select(
         F.col("employee_id").alias("id_employee"), "cat_department", "is_attrited_last_year")
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_lake.functions.columns import quoted
+from workforce_lake.sources.storage import materialise
 
 DEFAULT_BUCKETS = 128
 
@@ -55,8 +56,10 @@ def count_better_in_group(df: DataFrame, groups: Sequence[str], value: str,
     counts = rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
 
     fractions = [i / buckets for i in range(1, buckets)]
-    splits = counts.groupBy(*groups).agg(
-        F.percentile_approx(value, fractions, 1000).alias("_splits"))
+    # Approximate quantiles may differ between two evaluations (sketches merge in arrival
+    # order), and every later step must see the same split points, so they are computed once.
+    splits = materialise(counts.groupBy(*groups).agg(
+        F.percentile_approx(value, fractions, 1000).alias("_splits")))
     bucketed = (counts.alias("c").join(splits.alias("s"), _null_safe_on(counts, splits, groups))
                 .select(*[F.col(f"c.{g}").alias(g) for g in groups], F.col(f"c.{value}"),
                         F.col("c._n"),

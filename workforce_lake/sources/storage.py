@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -109,3 +110,15 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return table_path(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a checkpoint folder the rows are written there (shared storage, so they survive the
+    loss of any executor and every later use sees the very same values); otherwise they are
+    persisted to memory and disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

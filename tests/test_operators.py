@@ -16,6 +16,7 @@ from workforce_lake.operators import (
     melt_wide,
     name_key_column,
     rename_columns,
+    split_timestamp,
 )
 
 
@@ -109,3 +110,13 @@ def test_count_better_without_groups(spark):
     df = spark.createDataFrame(rows, "i int, v int")
     got = {r.i: (r.cnt_better, r.cnt_group) for r in count_better_in_group(df, [], "v").collect()}
     assert got == {i: b for i, b in _brute_better([(0, v) for _, v in rows], False).items()}
+
+
+def test_split_timestamp(spark):
+    import datetime as dt
+    df = spark.createDataFrame([("1", "2024-01-02 09:43:45"), ("2", "NA"),
+                                ("3", "2024-02-30 09:00:00")], "id string, datetime string")
+    out = split_timestamp(df, "datetime")
+    assert out.columns == ["id", "date", "time"]
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [
+        ("1", dt.date(2024, 1, 2), "09:43:45"), ("2", None, None), ("3", None, None)]

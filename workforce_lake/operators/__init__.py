@@ -10,10 +10,16 @@ from workforce_lake.operators.columns import (
 from workforce_lake.operators.dedup import dedup_by_key
 from workforce_lake.operators.measures import turnover_aggregates, turnover_by, with_turnover_pct
 from workforce_lake.operators.ranking import count_better_in_group
-from workforce_lake.operators.reshape import melt_wide, value_columns
+from workforce_lake.operators.reshape import (
+    melt_wide,
+    split_timestamp,
+    spread_across_cores,
+    value_columns,
+)
 
 __all__ = [
     "audit_columns", "cast_columns", "count_better_in_group", "dedup_by_key",
-    "drop_audit_columns", "melt_wide", "name_key_column", "rename_columns",
+    "drop_audit_columns", "melt_wide", "name_key_column", "rename_columns", "split_timestamp",
+    "spread_across_cores",
     "turnover_aggregates", "turnover_by", "value_columns", "with_turnover_pct",
 ]

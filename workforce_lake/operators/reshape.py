@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce_lake.functions.columns import quoted
+from workforce_lake.functions.punches import parse_punch, time_of_day
 from workforce_lake.operators.columns import AUDIT_PREFIX
 
 
@@ -52,3 +53,15 @@ def spread_across_cores(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def split_timestamp(df: DataFrame, col: str, date_name: str = "date",
+                    time_name: str = "time") -> DataFrame:
+    """Replace a date-time text column with its date and its ``HH:mm:ss`` text.
+
+    The date comes from the value itself, never from a header. Text that is not a real
+    ``yyyy-MM-dd HH:mm:ss`` date-time gives NULL for both.
+    """
+    ts = parse_punch(col)
+    rest = [quoted(c) for c in df.columns if c != col]
+    return df.select(*rest, F.to_date(ts).alias(date_name), time_of_day(ts).alias(time_name))

@@ -52,7 +52,9 @@ def count_better_in_group(df: DataFrame, groups: Sequence[str], value: str,
         tagged = df.withColumn("_all", F.lit(0))
         out = count_better_in_group(tagged, ["_all"], value, descending, buckets)
         return out.drop("_all")
-    rows = df.where(quoted(value).isNotNull())
+    # The rows feed three steps (value counts, split points, the final join), so they are
+    # computed once and their lineage cut; the split points below are then fixed as well.
+    rows = materialise(df.where(quoted(value).isNotNull()))
     counts = rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
 
     fractions = [i / buckets for i in range(1, buckets)]

@@ -17,6 +17,7 @@ from workforce_lake.functions.punches import column_date, parse_punch
 from workforce_lake.operators.ranking import count_better_in_group
 from workforce_lake.operators.reshape import spread_across_cores, value_columns
 from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL
+from workforce_lake.sources.storage import materialise
 
 SECONDS = "cnt_seconds_worked"
 ROLLING_DAYS = 28
@@ -101,11 +102,13 @@ def company_closure_days(in_sheet: DataFrame) -> DataFrame:
 def open_days(in_sheet: DataFrame) -> DataFrame:
     """Sheet days with at least one clock-in, with their position ``idx`` (1 = earliest).
 
-    The window has no partition on purpose: it ranks one row per sheet column.
+    The window has no partition on purpose: it ranks one row per sheet column. The result
+    (at most one row per column) is materialised, because callers use it three times and it
+    costs a full pass over the sheet.
     """
     status = day_column_status(in_sheet)
     opened = status.where(F.col("has_punch")).select(F.col("dt_column").alias("dt_open"))
-    return opened.withColumn("idx", F.row_number().over(Window.orderBy("dt_open")))
+    return materialise(opened.withColumn("idx", F.row_number().over(Window.orderBy("dt_open"))))
 
 
 def _present_on_open_days(ids: DataFrame, attendance: DataFrame, days: DataFrame) -> DataFrame:

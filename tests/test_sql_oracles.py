@@ -9,7 +9,16 @@ import duckdb
 import pytest
 
 from workforce_lake import jobs
-from workforce_lake.plans import attendance, attrition, compensation, gold, statistics, time_log
+from workforce_lake.plans import (
+    attendance,
+    attrition,
+    compensation,
+    gold,
+    quality,
+    statistics,
+    surveys,
+    time_log,
+)
 from workforce_lake.sources.extracts import LANDING_TABLES, extract_path
 
 SQL_BY_REPORT = {
@@ -45,6 +54,18 @@ SQL_BY_REPORT = {
     "negative_shift_days": time_log.NEGATIVE_SHIFT_DAYS_SQL,
     "attrition_by_education": attrition.ATTRITION_BY_EDUCATION_SQL,
     "salary_hike_by_performance": compensation.SALARY_HIKE_BY_PERFORMANCE_SQL,
+    "fact_employee": gold.FACT_EMPLOYEE_SQL,
+    "employee_features": gold.EMPLOYEE_FEATURES_SQL,
+    "satisfaction_by_department": surveys.SATISFACTION_BY_DEPARTMENT_SQL,
+    "survey_coverage_by_department": surveys.SURVEY_COVERAGE_BY_DEPARTMENT_SQL,
+    "survey_score_distribution": surveys.SURVEY_SCORE_DISTRIBUTION_SQL,
+    "attrition_by_survey_scores": attrition.ATTRITION_BY_SURVEY_SCORES_SQL,
+    "attrition_by_overtime_band": attrition.ATTRITION_BY_OVERTIME_BAND_SQL,
+    "overtime_by_employee": attendance.OVERTIME_BY_EMPLOYEE_SQL,
+    "department_monthly_hours": attendance.DEPARTMENT_MONTHLY_HOURS_SQL,
+    "workday_outliers": attendance.WORKDAY_OUTLIERS_SQL,
+    "attendance_rank_in_department": attendance.ATTENDANCE_RANK_IN_DEPARTMENT_SQL,
+    "employees_without_attendance": quality.EMPLOYEES_WITHOUT_ATTENDANCE_SQL,
 }
 
 

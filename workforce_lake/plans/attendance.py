@@ -16,7 +16,8 @@ from workforce_lake.functions.columns import quoted
 from workforce_lake.functions.punches import column_date, parse_punch
 from workforce_lake.operators.ranking import count_better_in_group
 from workforce_lake.operators.reshape import spread_across_cores, value_columns
-from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL
+from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL, PROFILE_SQL, STAFF_SQL
+from workforce_lake.plans.silver import SILVER_GENERAL_SQL
 from workforce_lake.sources.storage import materialise
 
 SECONDS = "cnt_seconds_worked"
@@ -302,3 +303,41 @@ ROLLING_FOUR_WEEK_SECONDS_SQL = (
     "coalesce(sum(cnt_seconds_worked) OVER w, 0)::BIGINT AS cnt_seconds_28d "
     f"FROM ({FACT_ATTENDANCE_SQL}) WINDOW w AS (PARTITION BY fk_employee ORDER BY dt_work "
     "RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW)")
+
+# Days and seconds beyond the standard day per employee with known standard hours.
+OVERTIME_BY_EMPLOYEE_SQL = (
+    "SELECT g.employee_id, count(a.cnt_seconds_worked)::BIGINT AS cnt_days_counted, "
+    "count(*) FILTER (WHERE a.cnt_seconds_worked > 3600 * g.cnt_standard_hours)::BIGINT "
+    "AS cnt_overtime_days, coalesce(sum(a.cnt_seconds_worked - 3600 * g.cnt_standard_hours) "
+    "FILTER (WHERE a.cnt_seconds_worked > 3600 * g.cnt_standard_hours), 0)::BIGINT "
+    f"AS cnt_overtime_seconds FROM ({FACT_ATTENDANCE_SQL}) a JOIN ({SILVER_GENERAL_SQL}) g "
+    "ON a.fk_employee = g.employee_id WHERE g.cnt_standard_hours IS NOT NULL "
+    "GROUP BY g.employee_id")
+
+# Employees, days and seconds per department label and month.
+DEPARTMENT_MONTHLY_HOURS_SQL = (
+    "SELECT s.cat_department, CAST(date_trunc('month', a.dt_work) AS DATE) AS dt_month, "
+    "count(DISTINCT a.fk_employee)::BIGINT AS cnt_employees, count(*)::BIGINT AS cnt_days, "
+    "coalesce(sum(a.cnt_seconds_worked), 0)::BIGINT AS cnt_seconds_worked, "
+    "avg(a.cnt_seconds_worked)::DOUBLE AS avg_seconds_per_day "
+    f"FROM ({FACT_ATTENDANCE_SQL}) a JOIN ({STAFF_SQL}) s ON a.fk_employee = s.employee_id "
+    "GROUP BY 1, 2")
+
+# Worked days more than three population standard deviations from the employee's mean.
+WORKDAY_OUTLIERS_SQL = (
+    "SELECT fk_employee, dt_work, cnt_seconds_worked, avg_seconds, std_seconds, "
+    "(cnt_seconds_worked - avg_seconds) / std_seconds AS z_score FROM ("
+    "SELECT fk_employee, dt_work, cnt_seconds_worked, "
+    "avg(cnt_seconds_worked) OVER w AS avg_seconds, stddev_pop(cnt_seconds_worked) OVER w "
+    f"AS std_seconds FROM ({FACT_ATTENDANCE_SQL}) WHERE cnt_seconds_worked IS NOT NULL "
+    "WINDOW w AS (PARTITION BY fk_employee)) "
+    "WHERE std_seconds > 0 AND abs(cnt_seconds_worked - avg_seconds) > 3 * std_seconds")
+
+# Rank by mean seconds per present day within the department label.
+ATTENDANCE_RANK_IN_DEPARTMENT_SQL = (
+    "SELECT id_employee, cat_department, avg_seconds_worked, CAST(rank() OVER "
+    "(PARTITION BY cat_department ORDER BY avg_seconds_worked DESC) AS INTEGER) "
+    "AS rank_in_department FROM (SELECT p.employee_id AS id_employee, p.cat_department, "
+    "avg(a.cnt_seconds_worked)::DOUBLE AS avg_seconds_worked "
+    f"FROM ({PROFILE_SQL}) p JOIN ({FACT_ATTENDANCE_SQL}) a ON p.employee_id = a.fk_employee "
+    "GROUP BY 1, 2) WHERE avg_seconds_worked IS NOT NULL")

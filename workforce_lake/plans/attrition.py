@@ -21,7 +21,12 @@ from workforce_lake.operators.measures import (
 )
 from workforce_lake.operators.ranking import count_better_in_group
 from workforce_lake.plans.contracts import SURVEY_SCORES
-from workforce_lake.plans.gold import STAFF_SQL, attendance_summary
+from workforce_lake.plans.gold import (
+    ATTENDANCE_SUMMARY_SQL,
+    PROFILE_SQL,
+    STAFF_SQL,
+    attendance_summary,
+)
 from workforce_lake.plans.silver import SILVER_GENERAL_SQL
 
 
@@ -178,3 +183,19 @@ HEADCOUNT_CUBE_SQL = (
     "GROUP BY CUBE (cat_department, cat_gender, cat_marital_status)")
 # Turnover per education level and gold education-field label.
 ATTRITION_BY_EDUCATION_SQL = _turnover_by_sql(STAFF_SQL, "lvl_education", "cat_education_field")
+
+# Turnover per value of each of the five survey scores.
+ATTRITION_BY_SURVEY_SCORES_SQL = _turnover_by_sql(" UNION ALL ".join(
+    f"SELECT '{sc}' AS score_name, {sc} AS score_value, is_attrited_last_year "
+    f"FROM ({PROFILE_SQL})" for sc in SURVEY_SCORES), "score_name", "score_value")
+
+# Turnover by mean daily excess over the standard day.
+ATTRITION_BY_OVERTIME_BAND_SQL = _turnover_by_sql(
+    "SELECT CASE WHEN a.avg_seconds_worked IS NULL THEN 'no attendance' "
+    "WHEN p.cnt_standard_hours IS NULL THEN 'unknown' "
+    "WHEN a.avg_seconds_worked - 3600 * p.cnt_standard_hours < 0 THEN '<0h' "
+    "WHEN a.avg_seconds_worked - 3600 * p.cnt_standard_hours < 3600 THEN '0-1h' "
+    "WHEN a.avg_seconds_worked - 3600 * p.cnt_standard_hours < 7200 THEN '1-2h' "
+    "ELSE '2h+' END AS cat_overtime_band, p.is_attrited_last_year "
+    f"FROM ({PROFILE_SQL}) p LEFT JOIN ({ATTENDANCE_SUMMARY_SQL}) a "
+    "ON p.employee_id = a.fk_employee", "cat_overtime_band")

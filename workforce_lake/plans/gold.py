@@ -18,7 +18,11 @@ from workforce_lake.functions.punches import seconds_between
 from workforce_lake.functions.bands import AGE_BANDS, AGE_TOP_BAND, TENURE_BANDS, TENURE_TOP_BAND
 from workforce_lake.functions.cleansing import NULL_PLACEHOLDERS, UNKNOWN_LABEL
 from workforce_lake.plans.contracts import DIMENSIONS, SURVEY_SCORES
-from workforce_lake.plans.silver import SILVER_GENERAL_SQL
+from workforce_lake.plans.silver import (
+    SILVER_EMPLOYEE_SURVEY_SQL,
+    SILVER_GENERAL_SQL,
+    SILVER_MANAGER_SURVEY_SQL,
+)
 from workforce_lake.plans.time_log import TIME_LOG_SQL
 
 CATEGORY_COLUMNS = tuple(f"cat_{d}" for d in DIMENSIONS)
@@ -196,3 +200,35 @@ FACT_ATTENDANCE_SQL = (
     "SELECT employee_id AS fk_employee, date AS dt_work, ts_in, ts_out, "
     "CASE WHEN ts_out >= ts_in THEN date_diff('second', ts_in, ts_out) END::BIGINT "
     f"AS cnt_seconds_worked FROM ({TIME_LOG_SQL})")
+
+# Employees with their five survey scores (the rows of the employee fact).
+PROFILE_SQL = (
+    "SELECT s.*, e.lvl_environment_satisfaction, e.lvl_job_satisfaction, "
+    "e.lvl_work_life_balance, m.lvl_job_involvement, m.lvl_performance_rating "
+    f"FROM ({STAFF_SQL}) s "
+    f"LEFT JOIN (SELECT * FROM ({SILVER_EMPLOYEE_SURVEY_SQL}) WHERE employee_id IS NOT NULL) e "
+    "ON s.employee_id = e.employee_id "
+    f"LEFT JOIN (SELECT * FROM ({SILVER_MANAGER_SURVEY_SQL}) WHERE employee_id IS NOT NULL) m "
+    "ON s.employee_id = m.employee_id")
+
+# The employee fact.
+FACT_EMPLOYEE_SQL = (
+    "SELECT employee_id AS id_employee, "
+    + ", ".join(f"md5(cat_{d}) AS fk_{d}" for d in DIMENSIONS)
+    + ", cat_age_band, cat_tenure_band, is_attrited_last_year, is_over_18, "
+    + ", ".join(FACT_MEASURES + SURVEY_SCORES) + f" FROM ({PROFILE_SQL})")
+
+# Per employee: days present and mean known duration.
+ATTENDANCE_SUMMARY_SQL = (
+    "SELECT fk_employee, count(*)::BIGINT AS cnt_days_present, "
+    f"avg(cnt_seconds_worked)::DOUBLE AS avg_seconds_worked FROM ({FACT_ATTENDANCE_SQL}) "
+    "GROUP BY fk_employee")
+
+# The model-ready feature table.
+EMPLOYEE_FEATURES_SQL = (
+    "SELECT p.employee_id AS id_employee, "
+    + ", ".join(f"p.{c}" for c in CATEGORY_COLUMNS + ("cat_age_band", "cat_tenure_band")
+                + FEATURE_MEASURES + SURVEY_SCORES)
+    + ", coalesce(a.cnt_days_present, 0)::BIGINT AS cnt_days_present, a.avg_seconds_worked, "
+    f"p.is_attrited_last_year FROM ({PROFILE_SQL}) p LEFT JOIN ({ATTENDANCE_SUMMARY_SQL}) a "
+    "ON p.employee_id = a.fk_employee")

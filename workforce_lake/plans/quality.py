@@ -19,6 +19,7 @@ from workforce_lake.functions.punches import cell_kind, column_date, parse_punch
 from workforce_lake.operators.columns import AUDIT_PREFIX
 from workforce_lake.operators.reshape import spread_across_cores, value_columns
 from workforce_lake.plans.contracts import GENERAL_DATA, PER_EMPLOYEE_CONTRACTS, TableContract
+from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL, PROFILE_SQL
 from workforce_lake.plans.silver import clean
 
 
@@ -171,3 +172,10 @@ def landing_schema_check(spark: SparkSession, headers: Mapping[str, list[str]])
             if c not in expected:
                 rows.append((contract.table, c, "extra"))
     return spark.createDataFrame(rows, "table_name string, column_name string, status string")
+
+
+# Employees of the fact without any attendance day, in portable SQL (DuckDB dialect).
+EMPLOYEES_WITHOUT_ATTENDANCE_SQL = (
+    "SELECT employee_id AS id_employee, cat_department, is_attrited_last_year "
+    f"FROM ({PROFILE_SQL}) WHERE employee_id NOT IN "
+    f"(SELECT fk_employee FROM ({FACT_ATTENDANCE_SQL}))")

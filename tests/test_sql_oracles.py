@@ -66,6 +66,14 @@ SQL_BY_REPORT = {
     "workday_outliers": attendance.WORKDAY_OUTLIERS_SQL,
     "attendance_rank_in_department": attendance.ATTENDANCE_RANK_IN_DEPARTMENT_SQL,
     "employees_without_attendance": quality.EMPLOYEES_WITHOUT_ATTENDANCE_SQL,
+    "company_closure_days": attendance.COMPANY_CLOSURE_DAYS_SQL,
+    "off_column_punches": quality.OFF_COLUMN_PUNCHES_SQL,
+    "cleansing_rejects": quality.CLEANSING_REJECTS_SQL,
+    "orphan_employee_ids": quality.ORPHAN_EMPLOYEE_IDS_SQL,
+    "duplicate_key_conflicts": quality.DUPLICATE_KEY_CONFLICTS_SQL,
+    "attrition_by_income_decile": attrition.ATTRITION_BY_INCOME_DECILE_SQL,
+    "measure_correlations": statistics.MEASURE_CORRELATIONS_SQL,
+    "tenure_survival_curve": statistics.TENURE_SURVIVAL_CURVE_SQL,
 }
 
 

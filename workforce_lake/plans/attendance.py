@@ -18,6 +18,7 @@ from workforce_lake.operators.ranking import count_better_in_group
 from workforce_lake.operators.reshape import spread_across_cores, value_columns
 from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL, PROFILE_SQL, STAFF_SQL
 from workforce_lake.plans.silver import SILVER_GENERAL_SQL
+from workforce_lake.plans.time_log import column_date_sql, punch_sql, sheet_cells_sql
 from workforce_lake.sources.storage import materialise
 
 SECONDS = "cnt_seconds_worked"
@@ -341,3 +342,10 @@ ATTENDANCE_RANK_IN_DEPARTMENT_SQL = (
     "avg(a.cnt_seconds_worked)::DOUBLE AS avg_seconds_worked "
     f"FROM ({PROFILE_SQL}) p JOIN ({FACT_ATTENDANCE_SQL}) a ON p.employee_id = a.fk_employee "
     "GROUP BY 1, 2) WHERE avg_seconds_worked IS NOT NULL")
+
+# Sheet days on which nobody clocked in.
+COMPANY_CLOSURE_DAYS_SQL = (
+    f"SELECT dt_column AS dt_closed FROM (SELECT {column_date_sql('col')} AS dt_column, "
+    f"bool_or({punch_sql('cell')} IS NOT NULL) AS any_punch "
+    f"FROM ({sheet_cells_sql('in_time')}) GROUP BY 1) "
+    "WHERE dt_column IS NOT NULL AND NOT any_punch")

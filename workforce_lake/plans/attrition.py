@@ -199,3 +199,12 @@ ATTRITION_BY_OVERTIME_BAND_SQL = _turnover_by_sql(
     "ELSE '2h+' END AS cat_overtime_band, p.is_attrited_last_year "
     f"FROM ({PROFILE_SQL}) p LEFT JOIN ({ATTENDANCE_SUMMARY_SQL}) a "
     "ON p.employee_id = a.fk_employee", "cat_overtime_band")
+
+# Turnover per tenth of the income distribution (equal incomes share a decile).
+ATTRITION_BY_INCOME_DECILE_SQL = (
+    "SELECT decile, min(amt_monthly_income) AS amt_income_min, "
+    f"max(amt_monthly_income) AS amt_income_max, {TURNOVER_SQL} FROM ("
+    "SELECT CASE WHEN amt_monthly_income IS NOT NULL THEN CAST(floor(10 * (rank() OVER "
+    "(ORDER BY amt_monthly_income) - 1) / count(amt_monthly_income) OVER ()) + 1 AS INTEGER) "
+    f"END AS decile, amt_monthly_income, is_attrited_last_year FROM ({STAFF_SQL})) "
+    "GROUP BY decile")

@@ -20,6 +20,8 @@ from workforce_lake.operators.columns import AUDIT_PREFIX
 from workforce_lake.operators.reshape import spread_across_cores, value_columns
 from workforce_lake.plans.contracts import GENERAL_DATA, PER_EMPLOYEE_CONTRACTS, TableContract
 from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL, PROFILE_SQL
+from workforce_lake.plans.silver import cleaned_sql, sql_rule
+from workforce_lake.plans.time_log import column_date_sql, int_sql, punch_sql, sheet_cells_sql
 from workforce_lake.plans.silver import clean
 
 
@@ -179,3 +181,44 @@ EMPLOYEES_WITHOUT_ATTENDANCE_SQL = (
     "SELECT employee_id AS id_employee, cat_department, is_attrited_last_year "
     f"FROM ({PROFILE_SQL}) WHERE employee_id NOT IN "
     f"(SELECT fk_employee FROM ({FACT_ATTENDANCE_SQL}))")
+
+
+def _off_column_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS sheet, raw_id, {column_date_sql('col')} AS dt_column, "
+            f"{punch_sql('cell')} AS ts_punch FROM ({sheet_cells_sql(table)})")
+
+
+# Punches filed under a day column of another date.
+OFF_COLUMN_PUNCHES_SQL = (
+    "SELECT sheet, raw_id, dt_column, ts_punch, "
+    "CAST(date_diff('day', dt_column, CAST(ts_punch AS DATE)) AS INTEGER) AS cnt_days_off "
+    f"FROM ({_off_column_sql('in_time')} UNION ALL {_off_column_sql('out_time')}) "
+    "WHERE dt_column IS NOT NULL AND ts_punch IS NOT NULL AND CAST(ts_punch AS DATE) <> dt_column")
+
+# Raw employee-master values that a cleaning rule turns into NULL.
+CLEANSING_REJECTS_SQL = (
+    "SELECT column_name, raw_value, count(*)::BIGINT AS cnt_rows FROM (" + " UNION ALL ".join(
+        f"SELECT '{c.landing}' AS column_name, \"{c.landing}\" AS raw_value FROM general_data "
+        f"WHERE \"{c.landing}\" IS NOT NULL AND ({sql_rule(c.rule, c.landing)}) IS NULL"
+        for c in GENERAL_DATA.columns if c.rule != "text")
+    + ") GROUP BY column_name, raw_value")
+
+# Ids of surveys and clock sheets with no employee-master row.
+ORPHAN_EMPLOYEE_IDS_SQL = (
+    "SELECT source_table, employee_id, count(*)::BIGINT AS cnt_rows FROM ("
+    f"SELECT 'employee_survey_data' AS source_table, {int_sql('EmployeeID')} AS employee_id "
+    "FROM employee_survey_data UNION ALL "
+    f"SELECT 'manager_survey_data', {int_sql('EmployeeID')} FROM manager_survey_data UNION ALL "
+    f"SELECT 'in_time', {int_sql('employee_id')} FROM in_time UNION ALL "
+    f"SELECT 'out_time', {int_sql('employee_id')} FROM out_time) "
+    "WHERE employee_id IS NOT NULL AND employee_id NOT IN "
+    f"(SELECT {int_sql('EmployeeID')} FROM general_data WHERE {int_sql('EmployeeID')} IS NOT NULL) "
+    "GROUP BY 1, 2")
+
+# Per-employee landing ids with at least two distinct cleaned rows.
+DUPLICATE_KEY_CONFLICTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c.table}' AS table_name, employee_id, count(*)::BIGINT AS cnt_rows, "
+    f"count(DISTINCT ({', '.join(c.silver_columns[1:])}))::BIGINT AS cnt_versions "
+    f"FROM ({cleaned_sql(c)}) WHERE employee_id IS NOT NULL GROUP BY employee_id "
+    f"HAVING count(DISTINCT ({', '.join(c.silver_columns[1:])})) >= 2"
+    for c in PER_EMPLOYEE_CONTRACTS)

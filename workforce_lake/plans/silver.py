@@ -86,11 +86,21 @@ def _sql_rule(rule: str, col: str) -> str:
     return c
 
 
+def sql_rule(rule: str, col: str) -> str:
+    """The SQL expression of one cleaning rule applied to raw column ``col``."""
+    return _sql_rule(rule, col)
+
+
+def cleaned_sql(contract: TableContract) -> str:
+    """SELECT producing the cleaned, not yet deduplicated rows of ``contract``."""
+    cols = ",\n    ".join(f"{_sql_rule(c.rule, c.landing)} AS {c.silver}" for c in contract.columns)
+    return f"SELECT\n    {cols}\n  FROM {contract.table}"
+
+
 def silver_sql(contract: TableContract) -> str:
     """SELECT producing the silver rows of ``contract`` from the raw table of the same name."""
-    cols = ",\n    ".join(f"{_sql_rule(c.rule, c.landing)} AS {c.silver}" for c in contract.columns)
     order = ", ".join(f"{c} ASC NULLS LAST" for c in contract.silver_columns[1:])
-    return (f"SELECT * FROM (SELECT\n    {cols}\n  FROM {contract.table}) "
+    return (f"SELECT * FROM ({cleaned_sql(contract)}) "
             f"QUALIFY row_number() OVER (PARTITION BY {contract.key} ORDER BY {order}) = 1")
 
 

@@ -145,3 +145,30 @@ WORKFORCE_KPIS_SQL = (
     "avg(cnt_years_at_company)::DOUBLE AS avg_years_at_company, "
     "avg(amt_monthly_income)::DOUBLE AS avg_monthly_income, "
     f"count(DISTINCT cat_department)::BIGINT AS cnt_departments FROM ({STAFF_SQL})")
+
+
+def _pair_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    n = f"count(*) FILTER (WHERE {both})"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, {n}::BIGINT AS cnt_pairs, "
+            f"CASE WHEN {n} >= 2 AND var_pop({a}) FILTER (WHERE {both}) > 0 "
+            f"AND var_pop({b}) FILTER (WHERE {both}) > 0 "
+            f"THEN corr({a}, {b}) FILTER (WHERE {both}) END AS corr FROM ({STAFF_SQL})")
+
+
+# Pearson correlation of every pair of measures.
+MEASURE_CORRELATIONS_SQL = " UNION ALL ".join(
+    _pair_sql(a, b) for a, b in combinations(CORRELATED_MEASURES, 2))
+
+# Kaplan-Meier retention by years at the company.
+TENURE_SURVIVAL_CURVE_SQL = (
+    "SELECT cnt_years_at_company, cnt_at_risk, cnt_exits, cnt_censored, "
+    "100.0::DOUBLE * product(1.0::DOUBLE - cnt_exits::DOUBLE / cnt_at_risk) OVER "
+    "(ORDER BY cnt_years_at_company ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) "
+    "AS pct_surviving FROM (SELECT cnt_years_at_company, cnt_exits, cnt_censored, "
+    "sum(cnt_exits + cnt_censored) OVER (ORDER BY cnt_years_at_company DESC ROWS BETWEEN "
+    "UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cnt_at_risk FROM ("
+    "SELECT cnt_years_at_company, count(*) FILTER (WHERE is_attrited_last_year)::BIGINT "
+    "AS cnt_exits, count(*) FILTER (WHERE NOT is_attrited_last_year)::BIGINT AS cnt_censored "
+    f"FROM ({STAFF_SQL}) WHERE cnt_years_at_company >= 0 AND is_attrited_last_year IS NOT NULL "
+    "GROUP BY cnt_years_at_company))")

@@ -127,6 +127,29 @@ def _sheet_cells_sql(table: str, side: str) -> str:
             f"(UNPIVOT {table} ON COLUMNS(* EXCLUDE (employee_id)) INTO NAME col VALUE cell)")
 
 
+def punch_sql(cell: str) -> str:
+    """SQL for the punch in a sheet cell, NULL when it is not one."""
+    return (f"CASE WHEN regexp_full_match(trim({cell}, ' '), '{PUNCH_PATTERN.strip('^$')}') "
+            f"THEN TRY_CAST(trim({cell}, ' ') AS TIMESTAMP) END")
+
+
+def int_sql(col: str) -> str:
+    """SQL for the integer rule applied to ``col``."""
+    return f"TRY_CAST(regexp_extract(trim({col}, ' '), '{INTEGER_PATTERN}', 1) AS INTEGER)"
+
+
+def sheet_cells_sql(table: str) -> str:
+    """Every cell of a clock sheet with its column name, NULL cells included."""
+    return (f"SELECT employee_id AS raw_id, col, cell FROM {table} UNPIVOT INCLUDE NULLS "
+            "(cell FOR col IN (COLUMNS(* EXCLUDE (employee_id))))")
+
+
+def column_date_sql(col: str) -> str:
+    """SQL for the date a ``day_yyyy_MM_dd`` column name stands for (NULL otherwise)."""
+    return (f"CASE WHEN regexp_full_match({col}, 'day_[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}') "
+            f"THEN CAST(try_strptime(substr({col}, 5), '%Y_%m_%d') AS DATE) END")
+
+
 # Per employee and date: earliest clock-in and latest clock-out (either may be NULL).
 PUNCH_DAYS_SQL = f"""
 SELECT employee_id, CAST(ts AS DATE) AS date,

@@ -74,6 +74,9 @@ SQL_BY_REPORT = {
     "attrition_by_income_decile": attrition.ATTRITION_BY_INCOME_DECILE_SQL,
     "measure_correlations": statistics.MEASURE_CORRELATIONS_SQL,
     "tenure_survival_curve": statistics.TENURE_SURVIVAL_CURVE_SQL,
+    "sheet_cell_quality": quality.SHEET_CELL_QUALITY_SQL,
+    "silver_null_profile": quality.SILVER_NULL_PROFILE_SQL,
+    "absence_days_per_employee": attendance.ABSENCE_DAYS_PER_EMPLOYEE_SQL,
 }
 
 

@@ -349,3 +349,19 @@ COMPANY_CLOSURE_DAYS_SQL = (
     f"bool_or({punch_sql('cell')} IS NOT NULL) AS any_punch "
     f"FROM ({sheet_cells_sql('in_time')}) GROUP BY 1) "
     "WHERE dt_column IS NOT NULL AND NOT any_punch")
+
+# Open sheet days: day columns with at least one clock-in.
+OPEN_DAYS_SQL = (
+    f"SELECT dt_column AS dt_open FROM (SELECT {column_date_sql('col')} AS dt_column, "
+    f"bool_or({punch_sql('cell')} IS NOT NULL) AS any_punch "
+    f"FROM ({sheet_cells_sql('in_time')}) GROUP BY 1) WHERE dt_column IS NOT NULL AND any_punch")
+
+# Open days, days present and days absent per employee of the fact.
+ABSENCE_DAYS_PER_EMPLOYEE_SQL = (
+    "SELECT p.employee_id AS id_employee, "
+    f"(SELECT count(*) FROM ({OPEN_DAYS_SQL}))::BIGINT AS cnt_open_days, "
+    "count(a.dt_work)::BIGINT AS cnt_days_present, "
+    f"((SELECT count(*) FROM ({OPEN_DAYS_SQL})) - count(a.dt_work))::BIGINT AS cnt_days_absent "
+    f"FROM ({PROFILE_SQL}) p LEFT JOIN (SELECT fk_employee, dt_work FROM ({FACT_ATTENDANCE_SQL}) "
+    f"WHERE dt_work IN (SELECT dt_open FROM ({OPEN_DAYS_SQL}))) a "
+    "ON p.employee_id = a.fk_employee GROUP BY p.employee_id")

@@ -18,10 +18,29 @@ from workforce_lake.functions.columns import quoted
 from workforce_lake.functions.punches import cell_kind, column_date, parse_punch
 from workforce_lake.operators.columns import AUDIT_PREFIX
 from workforce_lake.operators.reshape import spread_across_cores, value_columns
-from workforce_lake.plans.contracts import GENERAL_DATA, PER_EMPLOYEE_CONTRACTS, TableContract
+from workforce_lake.plans.contracts import (
+    EMPLOYEE_SURVEY,
+    GENERAL_DATA,
+    MANAGER_SURVEY,
+    PER_EMPLOYEE_CONTRACTS,
+    TIME_LOG_COLUMNS,
+    TableContract,
+)
 from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL, PROFILE_SQL
-from workforce_lake.plans.silver import cleaned_sql, sql_rule
-from workforce_lake.plans.time_log import column_date_sql, int_sql, punch_sql, sheet_cells_sql
+from workforce_lake.plans.silver import (
+    SILVER_EMPLOYEE_SURVEY_SQL,
+    SILVER_GENERAL_SQL,
+    SILVER_MANAGER_SURVEY_SQL,
+    cleaned_sql,
+    sql_rule,
+)
+from workforce_lake.plans.time_log import (
+    TIME_LOG_SQL,
+    column_date_sql,
+    int_sql,
+    punch_sql,
+    sheet_cells_sql,
+)
 from workforce_lake.plans.silver import clean
 
 
@@ -222,3 +241,37 @@ DUPLICATE_KEY_CONFLICTS_SQL = " UNION ALL ".join(
     f"FROM ({cleaned_sql(c)}) WHERE employee_id IS NOT NULL GROUP BY employee_id "
     f"HAVING count(DISTINCT ({', '.join(c.silver_columns[1:])})) >= 2"
     for c in PER_EMPLOYEE_CONTRACTS)
+
+
+def _cell_kinds_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS sheet, CASE WHEN {punch_sql('cell')} IS NOT NULL THEN 'punch' "
+            "WHEN lower(trim(cell, ' ')) = 'na' THEN 'na' "
+            "WHEN cell IS NULL OR trim(cell, ' ') = '' THEN 'blank' ELSE 'broken' END AS kind "
+            f"FROM ({sheet_cells_sql(table)})")
+
+
+# Cells per clock sheet by kind.
+SHEET_CELL_QUALITY_SQL = (
+    "SELECT sheet, count(*)::BIGINT AS cnt_cells, "
+    + ", ".join(f"count(*) FILTER (WHERE kind = '{k}')::BIGINT AS cnt_{k}"
+                for k in ("punch", "na", "blank", "broken"))
+    + f" FROM ({_cell_kinds_sql('in_time')} UNION ALL {_cell_kinds_sql('out_time')}) "
+    "GROUP BY sheet")
+
+
+def _null_profile_sql(table: str, source: str, columns) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS cnt_rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS cnt_nulls, CASE WHEN count(*) > 0 "
+        f"THEN 100.0::DOUBLE * count(*) FILTER (WHERE {c} IS NULL) / count(*) END AS pct_nulls "
+        f"FROM ({source})" for c in columns)
+
+
+# Rows and NULLs per column of the four silver tables.
+SILVER_NULL_PROFILE_SQL = " UNION ALL ".join((
+    _null_profile_sql("general_data", SILVER_GENERAL_SQL, GENERAL_DATA.silver_columns),
+    _null_profile_sql("employee_survey_data", SILVER_EMPLOYEE_SURVEY_SQL,
+                      EMPLOYEE_SURVEY.silver_columns),
+    _null_profile_sql("manager_survey_data", SILVER_MANAGER_SURVEY_SQL,
+                      MANAGER_SURVEY.silver_columns),
+    _null_profile_sql("time_log", TIME_LOG_SQL, TIME_LOG_COLUMNS)))

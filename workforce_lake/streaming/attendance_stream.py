@@ -7,7 +7,8 @@ clock-out per employee and date. In update mode each micro-batch emits the keys
 ``foreachBatch`` writes them to a per-batch partition of a change log, replacing that
 partition if the batch is replayed after a restart, so the log is exactly-once. The daily
 counts are read from the log: for each key the newest state wins, which equals the min/max
-over everything seen.
+over everything seen. ``compact_changes`` folds the log into snapshots, so a read touches
+one compact table plus the partitions written since.
 """
 
 from __future__ import annotations
@@ -20,7 +21,13 @@ from pyspark.sql.types import StructType
 from workforce_lake.plans.attendance import daily_attendance
 from workforce_lake.plans.gold import fact_attendance
 from workforce_lake.plans.time_log import IN_SIDE, OUT_SIDE, merge_punch_days, paired_days, side_partials
-from workforce_lake.sources.storage import path_exists, read_parquet, table_path
+from workforce_lake.sources.storage import (
+    list_dirs,
+    path_exists,
+    read_parquet,
+    table_path,
+    write_parquet,
+)
 
 
 def _write_changes(log_path: str):
@@ -56,13 +63,63 @@ def start_attendance_stream(spark: SparkSession, in_folder: str, out_folder: str
     return writer.start()
 
 
-def current_punch_days(spark: SparkSession, work_root: str) -> DataFrame:
-    """Latest known earliest-in / latest-out per employee and date."""
+STATE_DDL = "employee_id int, date date, ts_in timestamp_ntz, ts_out timestamp_ntz"
+
+
+def _latest_snapshot(spark: SparkSession, work_root: str) -> tuple[int, str | None]:
+    """``(last batch id folded in, path)`` of the newest complete snapshot, or ``(-1, None)``."""
+    root = table_path(work_root, "snapshots")
+    done = [int(n[5:]) for n in list_dirs(spark, root)
+            if n.startswith("upto=") and n[5:].isdigit()
+            and path_exists(spark, table_path(table_path(root, n), "_SUCCESS"))]
+    if not done:
+        return -1, None
+    upto = max(done)
+    return upto, table_path(root, f"upto={upto}")
+
+
+def _changes_after(spark: SparkSession, work_root: str, upto: int) -> DataFrame | None:
     log = table_path(work_root, "changes")
     if not path_exists(spark, log):
-        return spark.createDataFrame(
-            [], "employee_id int, date date, ts_in timestamp_ntz, ts_out timestamp_ntz")
-    return merge_punch_days(read_parquet(spark, log).drop("batch_id"))
+        return None
+    return read_parquet(spark, log).where(F.col("batch_id") > upto)
+
+
+def current_punch_days(spark: SparkSession, work_root: str) -> DataFrame:
+    """Latest known earliest-in / latest-out per employee and date: the newest snapshot plus
+    the change-log partitions written after it (older partitions are pruned)."""
+    upto, snapshot = _latest_snapshot(spark, work_root)
+    parts = [read_parquet(spark, snapshot)] if snapshot else []
+    changes = _changes_after(spark, work_root, upto)
+    if changes is not None:
+        parts.append(changes.drop("batch_id"))
+    if not parts:
+        return spark.createDataFrame([], STATE_DDL)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return merge_punch_days(out)
+
+
+def compact_changes(spark: SparkSession, work_root: str) -> int:
+    """Fold the change-log partitions written since the last snapshot into a new snapshot
+    ``snapshots/upto=<batch id>``, so later reads touch one compact table plus the newest
+    partitions. Safe while the stream runs: only batch ids already in the log are folded,
+    and a snapshot counts only once its ``_SUCCESS`` marker exists. Returns the last batch
+    id folded in (-1 when there is nothing yet)."""
+    upto, snapshot = _latest_snapshot(spark, work_root)
+    changes = _changes_after(spark, work_root, upto)
+    if changes is None:
+        return upto
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return upto
+    merged = changes.where(F.col("batch_id") <= newest).drop("batch_id")
+    if snapshot:
+        merged = read_parquet(spark, snapshot).unionByName(merged)
+    target = table_path(table_path(work_root, "snapshots"), f"upto={newest}")
+    write_parquet(merge_punch_days(merged), target)
+    return newest
 
 
 def current_daily_attendance(spark: SparkSession, work_root: str) -> DataFrame:
@@ -79,4 +136,5 @@ def attendance_stream_daily(spark: SparkSession, in_folder: str, out_folder: str
     q = start_attendance_stream(spark, in_folder, out_folder, work_root, schema,
                                 max_files_per_trigger, available_now=True)
     q.awaitTermination()
+    compact_changes(spark, work_root)
     return current_daily_attendance(spark, work_root)

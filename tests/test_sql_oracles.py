@@ -77,6 +77,8 @@ SQL_BY_REPORT = {
     "sheet_cell_quality": quality.SHEET_CELL_QUALITY_SQL,
     "silver_null_profile": quality.SILVER_NULL_PROFILE_SQL,
     "absence_days_per_employee": attendance.ABSENCE_DAYS_PER_EMPLOYEE_SQL,
+    "attrition_chi_square": statistics.ATTRITION_CHI_SQUARE_SQL,
+    "longest_absence_streak": attendance.LONGEST_ABSENCE_STREAK_SQL,
 }
 
 

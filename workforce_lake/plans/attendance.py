@@ -365,3 +365,26 @@ ABSENCE_DAYS_PER_EMPLOYEE_SQL = (
     f"FROM ({PROFILE_SQL}) p LEFT JOIN (SELECT fk_employee, dt_work FROM ({FACT_ATTENDANCE_SQL}) "
     f"WHERE dt_work IN (SELECT dt_open FROM ({OPEN_DAYS_SQL}))) a "
     "ON p.employee_id = a.fk_employee GROUP BY p.employee_id")
+
+# Longest run of consecutive open days without attendance, per employee of the fact with at
+# least one attended open day; ties go to the earliest run.
+LONGEST_ABSENCE_STREAK_SQL = f"""
+WITH open_days AS (SELECT dt_open, row_number() OVER (ORDER BY dt_open) AS idx
+                   FROM ({OPEN_DAYS_SQL})),
+present AS (SELECT DISTINCT a.fk_employee AS e, o.idx
+            FROM ({FACT_ATTENDANCE_SQL}) a JOIN open_days o ON a.dt_work = o.dt_open
+            WHERE a.fk_employee IN (SELECT employee_id FROM ({PROFILE_SQL}))),
+runs AS (SELECT e, idx + 1 AS start,
+                coalesce(lead(idx) OVER (PARTITION BY e ORDER BY idx),
+                         (SELECT count(*) FROM open_days) + 1) - idx - 1 AS len
+         FROM present
+         UNION ALL
+         SELECT e, 1 AS start, min(idx) - 1 AS len FROM present GROUP BY e),
+ranked AS (SELECT e, start, len, max(len) OVER (PARTITION BY e) AS best_len FROM runs),
+best AS (SELECT e, max(best_len) AS best_len,
+                min(start) FILTER (WHERE len = best_len AND len > 0) AS best_start
+         FROM ranked GROUP BY e)
+SELECT b.e AS id_employee, CAST(CASE WHEN b.best_len > 0 THEN b.best_len ELSE 0 END AS INTEGER)
+       AS cnt_streak_days, o.dt_open AS dt_streak_start
+FROM best b LEFT JOIN open_days o ON o.idx = b.best_start
+"""

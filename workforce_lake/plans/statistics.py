@@ -172,3 +172,25 @@ TENURE_SURVIVAL_CURVE_SQL = (
     "AS cnt_exits, count(*) FILTER (WHERE NOT is_attrited_last_year)::BIGINT AS cnt_censored "
     f"FROM ({STAFF_SQL}) WHERE cnt_years_at_company >= 0 AND is_attrited_last_year IS NOT NULL "
     "GROUP BY cnt_years_at_company))")
+
+# Pearson's chi-square of each attribute against the attrition flag.
+ATTRITION_CHI_SQUARE_SQL = (
+    "SELECT attribute, n::BIGINT AS cnt_employees, count(*)::BIGINT AS cnt_levels, "
+    "CAST((count(*) - 1) * ((max(c_true) > 0)::INTEGER + (max(c_false) > 0)::INTEGER - 1) "
+    "AS INTEGER) AS dof, CASE WHEN (count(*) - 1) * ((max(c_true) > 0)::INTEGER + "
+    "(max(c_false) > 0)::INTEGER - 1) > 0 THEN sum("
+    "CASE WHEN c_true > 0 THEN (o_true - r * c_true / n) * (o_true - r * c_true / n) "
+    "/ (r * c_true / n) ELSE 0 END + "
+    "CASE WHEN c_false > 0 THEN (o_false - r * c_false / n) * (o_false - r * c_false / n) "
+    "/ (r * c_false / n) ELSE 0 END) END AS chi_square FROM ("
+    "SELECT attribute, o_true, o_false, o_true + o_false AS r, "
+    "sum(o_true) OVER (PARTITION BY attribute) AS c_true, "
+    "sum(o_false) OVER (PARTITION BY attribute) AS c_false, "
+    "sum(o_true + o_false) OVER (PARTITION BY attribute) AS n FROM ("
+    "SELECT attribute, label, count(*) FILTER (WHERE flag)::DOUBLE AS o_true, "
+    "count(*) FILTER (WHERE NOT flag)::DOUBLE AS o_false FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS label, "
+        f"is_attrited_last_year AS flag FROM ({STAFF_SQL}) WHERE is_attrited_last_year IS NOT NULL"
+        for a in CHI_SQUARE_ATTRIBUTES)
+    + ") GROUP BY attribute, label)) GROUP BY attribute, n")

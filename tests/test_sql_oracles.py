@@ -79,6 +79,7 @@ SQL_BY_REPORT = {
     "absence_days_per_employee": attendance.ABSENCE_DAYS_PER_EMPLOYEE_SQL,
     "attrition_chi_square": statistics.ATTRITION_CHI_SQUARE_SQL,
     "longest_absence_streak": attendance.LONGEST_ABSENCE_STREAK_SQL,
+    "landing_schema_check": quality.LANDING_SCHEMA_CHECK_SQL,
 }
 
 

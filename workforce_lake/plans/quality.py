@@ -275,3 +275,20 @@ SILVER_NULL_PROFILE_SQL = " UNION ALL ".join((
     _null_profile_sql("manager_survey_data", SILVER_MANAGER_SURVEY_SQL,
                       MANAGER_SURVEY.silver_columns),
     _null_profile_sql("time_log", TIME_LOG_SQL, TIME_LOG_COLUMNS)))
+
+
+def _expected_columns_sql() -> str:
+    rows = ", ".join(f"('{c.table}', '{col}')" for c in PER_EMPLOYEE_CONTRACTS
+                     for col in c.landing_columns)
+    return f"SELECT * FROM (VALUES {rows}) AS e(table_name, column_name)"
+
+
+# Landing headers against the columns each silver job expects.
+LANDING_SCHEMA_CHECK_SQL = (
+    "SELECT coalesce(e.table_name, a.table_name) AS table_name, "
+    "coalesce(e.column_name, a.column_name) AS column_name, "
+    "CASE WHEN a.column_name IS NULL THEN 'missing' WHEN e.column_name IS NULL THEN 'extra' "
+    f"ELSE 'ok' END AS status FROM ({_expected_columns_sql()}) e FULL OUTER JOIN ("
+    "SELECT table_name, column_name FROM information_schema.columns WHERE table_name IN ("
+    + ", ".join(f"'{c.table}'" for c in PER_EMPLOYEE_CONTRACTS)
+    + ")) a ON e.table_name = a.table_name AND e.column_name = a.column_name")

@@ -18,7 +18,7 @@ from workforce_lake.functions.cleansing import INTEGER_PATTERN, parse_int
 from workforce_lake.functions.columns import quoted
 from workforce_lake.functions.punches import PUNCH_PATTERN, parse_punch, seconds_between, time_of_day
 from workforce_lake.operators.columns import audit_columns
-from workforce_lake.operators.reshape import spread_across_cores, value_columns
+from workforce_lake.operators.reshape import melt_wide, spread_across_cores, value_columns
 from workforce_lake.plans.contracts import TIME_LOG
 from workforce_lake.sources.storage import is_empty, read_parquet, table_path, write_parquet
 
@@ -37,9 +37,8 @@ def sheet_punches(sheet: DataFrame) -> DataFrame:
     skip those NULLs, so each cell is parsed exactly once.
     """
     sheet = spread_across_cores(sheet)
-    key = sheet.columns[0]
-    cells = F.explode(F.array(*[quoted(c) for c in value_columns(sheet)]))
-    melted = sheet.select(parse_int(quoted(key)).alias("employee_id"), cells.alias("cell"))
+    key = parse_int(quoted(sheet.columns[0])).alias("employee_id")
+    melted = melt_wide(sheet, key, value_columns(sheet), value_name="cell")
     candidates = melted.where(F.col("employee_id").isNotNull()
                               & (F.length("cell") >= MIN_PUNCH_LENGTH))
     return candidates.select("employee_id", parse_punch("cell").alias("ts"))

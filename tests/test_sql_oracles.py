@@ -80,6 +80,7 @@ SQL_BY_REPORT = {
     "attrition_chi_square": statistics.ATTRITION_CHI_SQUARE_SQL,
     "longest_absence_streak": attendance.LONGEST_ABSENCE_STREAK_SQL,
     "landing_schema_check": quality.LANDING_SCHEMA_CHECK_SQL,
+    "absence_rate_by_department": attendance.ABSENCE_RATE_BY_DEPARTMENT_SQL,
 }
 
 

@@ -224,6 +224,12 @@ def longest_absence_streak(spark: SparkSession, root: str) -> DataFrame:
     return attendance.longest_absence_streak(w.fact_employee, w.attendance, w.in_sheet)
 
 
+def absence_rate_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Share of possible attendance days missed per department label and month."""
+    w = _w(spark, root)
+    return attendance.absence_rate_by_department(w.staff, w.attendance, w.in_sheet)
+
+
 def rolling_four_week_seconds(spark: SparkSession, root: str) -> DataFrame:
     return attendance.rolling_four_week_seconds(_w(spark, root).attendance)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce_lake.functions.bands import share_pct
 from workforce_lake.functions.columns import quoted
 from workforce_lake.functions.punches import column_date, parse_punch
 from workforce_lake.operators.ranking import count_better_in_group
@@ -176,6 +177,30 @@ def longest_absence_streak(fact_employee: DataFrame, attendance: DataFrame,
         F.col("dt_open").alias("dt_streak_start"))
 
 
+def absence_rate_by_department(staff: DataFrame, attendance: DataFrame,
+                               in_sheet: DataFrame) -> DataFrame:
+    """Share of possible attendance days missed, per department label and month.
+
+    Possible days are the department's employees times the month's open days; attended days
+    are attendance rows on open days. One row per department and month with at least one
+    attended open day. Three aggregates joined on their keys (department; month; department
+    and month), so no department is ever paired with every month row by row.
+    """
+    days = open_days(in_sheet).select("dt_open", F.trunc("dt_open", "month").alias("dt_month"))
+    per_month = days.groupBy("dt_month").agg(F.count(F.lit(1)).alias("cnt_open_days"))
+    depts = staff.select("employee_id", "cat_department")
+    headcount = depts.groupBy("cat_department").agg(F.count(F.lit(1)).alias("cnt_employees"))
+    present = (attendance.join(F.broadcast(days), attendance["dt_work"] == days["dt_open"])
+               .join(depts, attendance["fk_employee"] == depts["employee_id"])
+               .groupBy("cat_department", "dt_month")
+               .agg(F.count(F.lit(1)).alias("cnt_days_present")))
+    out = present.join(headcount, "cat_department").join(per_month, "dt_month")
+    possible = F.col("cnt_employees") * F.col("cnt_open_days")
+    return out.select(
+        "cat_department", "dt_month", "cnt_employees", "cnt_open_days", "cnt_days_present",
+        share_pct(possible - F.col("cnt_days_present"), possible).alias("pct_absent"))
+
+
 def rolling_four_week_seconds(attendance: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     """Days and seconds worked over the trailing ``days`` calendar days, per worked day."""
     w = (Window.partitionBy("fk_employee").orderBy(F.unix_date("dt_work"))
@@ -388,3 +413,20 @@ SELECT b.e AS id_employee, CAST(CASE WHEN b.best_len > 0 THEN b.best_len ELSE 0
        AS cnt_streak_days, o.dt_open AS dt_streak_start
 FROM best b LEFT JOIN open_days o ON o.idx = b.best_start
 """
+
+# Share of possible attendance days missed per department label and month.
+ABSENCE_RATE_BY_DEPARTMENT_SQL = f"""
+WITH open_days AS (SELECT dt_open, CAST(date_trunc('month', dt_open) AS DATE) AS dt_month
+                   FROM ({OPEN_DAYS_SQL})),
+per_month AS (SELECT dt_month, count(*)::BIGINT AS cnt_open_days FROM open_days GROUP BY 1),
+staff AS ({STAFF_SQL}),
+headcount AS (SELECT cat_department, count(*)::BIGINT AS cnt_employees FROM staff GROUP BY 1),
+present AS (SELECT s.cat_department, o.dt_month, count(*)::BIGINT AS cnt_days_present
+            FROM ({FACT_ATTENDANCE_SQL}) a JOIN open_days o ON a.dt_work = o.dt_open
+            JOIN staff s ON a.fk_employee = s.employee_id GROUP BY 1, 2)
+SELECT p.cat_department, p.dt_month, h.cnt_employees, m.cnt_open_days, p.cnt_days_present,
+       100.0::DOUBLE * (h.cnt_employees * m.cnt_open_days - p.cnt_days_present)
+       / (h.cnt_employees * m.cnt_open_days) AS pct_absent
+FROM present p JOIN headcount h ON p.cat_department = h.cat_department
+JOIN per_month m ON p.dt_month = m.dt_month
+"""

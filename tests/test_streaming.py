@@ -58,3 +58,30 @@ def test_attendance_stream_equals_batch(spark, tmp_root, small_dir):
                                       max_files_per_trigger=1)
     expected = daily_attendance(fact_attendance(time_log_frame(ins, outs)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_compaction_keeps_the_current_state(spark, tmp_root):
+    from workforce_lake.streaming.attendance_stream import compact_changes, current_punch_days
+    import datetime as dt
+    work = os.path.join(tmp_root, "work")
+    log = table_path(work, "changes")
+    ts = dt.datetime(2025, 1, 2, 9, 0)
+
+    def write_batch(batch_id, rows):
+        spark.createDataFrame(rows, "employee_id int, date date, ts_in timestamp_ntz, "
+                                    "ts_out timestamp_ntz") \
+            .withColumn("batch_id", F.lit(batch_id)) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch_id").parquet(log)
+
+    day = dt.date(2025, 1, 2)
+    write_batch(0, [(1, day, ts, None)])
+    write_batch(1, [(1, day, ts, ts + dt.timedelta(hours=8)), (2, day, None, ts)])
+    assert compact_changes(spark, work) == 1
+    write_batch(2, [(2, day, ts - dt.timedelta(hours=1), ts)])
+    got = {r.employee_id: (r.ts_in, r.ts_out) for r in current_punch_days(spark, work).collect()}
+    assert got == {1: (ts, ts + dt.timedelta(hours=8)), 2: (ts - dt.timedelta(hours=1), ts)}
+    assert compact_changes(spark, work) == 2
+    again = {r.employee_id: (r.ts_in, r.ts_out)
+             for r in current_punch_days(spark, work).collect()}
+    assert again == got

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_lake.llm.languages import language_mixture, learn_languages
+from workforce_lake.llm.near_duplicates import near_duplicate_groups
 from workforce_lake.llm.quality import quality_score, train_quality_model
 
 
@@ -41,3 +42,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", "text").withColumn("score", quality_score(docs, weights))
             .select("doc_id", (id_remainder(3) == 1).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies that each document belongs to, and whether it is the one kept."""
+    groups = near_duplicate_groups(table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

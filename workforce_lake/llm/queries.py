@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce_lake.llm.decontamination import benchmark_hits
 from workforce_lake.llm.languages import language_mixture, learn_languages
 from workforce_lake.llm.near_duplicates import near_duplicate_groups
 from workforce_lake.llm.quality import quality_score, train_quality_model
@@ -49,3 +50,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicate_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id",
                          F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in a benchmark passage, and the passages' items."""
+    hits = benchmark_hits(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("leak.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return hits.select("doc_id", F.col("leak.n_words").alias("n_words"), n_hit.alias("n_hit"),
+                       F.size("leak.items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"),
+                       (n_hit > 0).alias("contaminated"))

@@ -6,13 +6,19 @@ tables, and returns one row per document (or piece) with ids, figures and digest
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_lake.llm.decontamination import benchmark_hits
 from workforce_lake.llm.languages import language_mixture, learn_languages
 from workforce_lake.llm.near_duplicates import near_duplicate_groups
+from workforce_lake.llm.packing import pack_documents
 from workforce_lake.llm.quality import quality_score, train_quality_model
+from workforce_lake.llm.token_files import read_token_files, write_token_files
+from workforce_lake.llm.tokens import TokenizerFile
+from workforce_lake.sources.storage import shared_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +66,23 @@ def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
                        F.size("leak.items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"),
                        (n_hit > 0).alias("contaminated"))
+
+
+def tokenizer_file(name: str, keeps_spaces: bool, end_id: int) -> TokenizerFile:
+    """A tokeniser of the folder that the environment variable TOKENIZER_DIR names."""
+    return TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], name), keeps_spaces, end_id)
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokenise all documents into seekable files in id order, and read them back: where each
+    document starts, its number of ids and their crc32."""
+    where = shared_work_dir(spark, "token-ids")
+    files = write_token_files(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", False, 1), where)
+    return (read_token_files(files, where)
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 1,024 tokens."""
+    packed = pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", True, 0))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce_lake.llm.class_model import score_documents, train_class_model
 from workforce_lake.llm.decontamination import benchmark_hits
+from workforce_lake.llm.fingerprints import neighbour_likeness
 from workforce_lake.llm.languages import language_mixture, learn_languages
 from workforce_lake.llm.near_duplicates import near_duplicate_groups
 from workforce_lake.llm.packing import pack_documents
@@ -86,3 +88,18 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in sequences of 1,024 tokens."""
     packed = pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", True, 0))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_class_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a class-based language model, which learns
+    from the documents outside fold 1 of 5."""
+    docs = table(spark, folder, "documents")
+    model, rare = train_class_model(docs.where(id_remainder(5) != 1))
+    return (score_documents(docs, model, rare)
+            .select("doc_id", (id_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known",
+                    F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited copy and with its neighbour."""
+    return neighbour_likeness(table(spark, folder, "documents"))

@@ -103,7 +103,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     borrowed = (keyed.withColumn("tie", F.xxhash64("text")).join(F.broadcast(lenders), ["key", "tie"])
                 .dropDuplicates(["key", "tie"]).select("doc_id", "text", "key", "range", "tie", F.lit(True).alias("borrowed")))
     own = ranged.select("doc_id", "text", "key", "range", "tie", F.lit(False).alias("borrowed"))
-    return (own.union(borrowed).repartitionByRange(parts, "range")
+    return (own.union(borrowed).repartitionById(parts, F.col("range"))
             .sortWithinPartitions("range", "borrowed", F.desc("key"), "tie").select("doc_id", "text", "range", "borrowed"))
 
 

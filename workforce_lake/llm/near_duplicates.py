@@ -128,10 +128,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, banding: Banding =
     """Group the rows of ``docs`` (``doc_id``, ``text``) whose shingle sets are linked.
 
     Two sets are linked when ``100 * intersection >= percent * union``. Returns one row per
-    input row: ``doc_id``, ``n_shingles``, ``node`` (a name of the set, null without words) and
-    ``component_id``, the smallest id that links lead to. Null or wordless texts are linked
-    with nothing. Rows that repeat an id are rows of their own; null ids never name a group
-    that has another id.
+    input row: ``doc_id``, ``text_key`` (a hash of the text), ``n_shingles``, ``component_id``
+    (the smallest id that links lead to), ``kept`` (whether the row stands for its group) and
+    ``wordless``. Null or wordless texts are linked with nothing and kept. Rows that repeat an
+    id are rows of their own; null ids never name a group that has another id.
     """
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,11 +139,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, banding: Banding =
             for part in sketch(batch.column("text"), banding):
                 ids = batch.column("doc_id").slice(at, part.num_rows)
                 at += part.num_rows
-                yield pa.RecordBatch.from_arrays([ids, *part.columns], ["doc_id", *part.schema.names])
+                keys = batch.column("text_key").slice(at - part.num_rows, part.num_rows)
+                yield pa.RecordBatch.from_arrays([ids, keys, *part.columns], ["doc_id", "text_key", *part.schema.names])
 
     id_type = dict(docs.dtypes)["doc_id"]
-    sketches = stored(docs.select("doc_id", "text").mapInArrow(
-        sketched, f"doc_id {id_type}, n_shingles long, node binary, bands array<long>, shingles binary"), "sketches")
+    sketches = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        sketched, f"doc_id {id_type}, text_key long, n_shingles long, node binary, bands array<long>, shingles binary"), "sketches")
     worded = sketches.where(F.col("node").isNotNull())
 
     places = worded.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
@@ -178,10 +179,37 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, banding: Banding =
     if not more.isEmpty():
         joined = connected_components(links.union(more))
 
-    named = (worded.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(joined, "node", "left")
-             .select("node", "first_id", F.coalesce("component", "node").alias("component")))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(smallest, "component").select("node", "component_id")
-    return (sketches.select("doc_id", "n_shingles", "node").join(ids, "node", "left")
-            .select("doc_id", "n_shingles", "node",
-                    F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    named = (worded.groupBy("node").agg(F.min(first).alias("first")).join(joined, "node", "left")
+             .select("node", "first", F.coalesce("component", "node").alias("component")))
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    ids = named.select("node", "component").join(smallest, "component").select("node", "first")
+    alone = F.col("node").isNull()
+    return (sketches.select("doc_id", "text_key", "n_shingles", "node").join(ids, "node", "left")
+            .select("doc_id", "text_key", "n_shingles",
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                    (alone | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))))
+                    .alias("kept"), alone.alias("wordless")))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
+
+    All columns stay. Wordless texts are no duplicates of each other, and all of them stay.
+    """
+    groups = stored(near_duplicate_groups(docs, percent), "decisions")
+    key = ["doc_id", "text_key"]
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+
+    def matches(other: DataFrame):
+        return keyed["doc_id"].eqNullSafe(other["doc_id"]) & (keyed["_text_key"] == other["text_key"])
+
+    gone = groups.where(~F.col("kept")).select(*key).distinct()
+    again = groups.where("kept and not wordless").groupBy(*key).count().where("count > 1").select(*key)
+    if again.isEmpty():
+        return keyed.join(gone, matches(gone), "left_anti").drop("_text_key")
+    # Rows that repeat both id and text: their group keeps a single one.
+    out = gone.union(again)
+    once = keyed.join(out, matches(out), "left_anti")
+    copies = keyed.join(again, matches(again), "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return once.union(copies).drop("_text_key")

@@ -15,6 +15,7 @@ from workforce_lake.llm.class_model import score_documents, train_class_model
 from workforce_lake.llm.decontamination import benchmark_hits
 from workforce_lake.llm.fingerprints import neighbour_likeness
 from workforce_lake.llm.languages import language_mixture, learn_languages
+from workforce_lake.llm.licenses import licence_detections
 from workforce_lake.llm.near_duplicates import near_duplicate_groups
 from workforce_lake.llm.packing import pack_documents
 from workforce_lake.llm.quality import quality_score, train_quality_model
@@ -57,7 +58,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies that each document belongs to, and whether it is the one kept."""
     groups = near_duplicate_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id",
-                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +104,20 @@ def document_class_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, compared with an edited copy and with its neighbour."""
     return neighbour_likeness(table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements in every document: the plain phrases, and all labels that the
+    signature rules give."""
+    found = licence_detections(table(spark, folder, "documents").select("doc_id", "text"))
+    places = F.col("licences.places")
+    base = F.filter(places, lambda p: p["always"])
+
+    def labels(of: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda p: p["label"]))), ",")
+
+    starts = F.transform(base, lambda p: p["first"])
+    return found.select("doc_id", F.col("licences.n_words").alias("n_words"), F.size(base).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(base).alias("base_labels"), labels(places).alias("labels"),
+                        F.coalesce(F.array_max(F.transform(places, lambda p: p["confidence"])), F.lit(0.0)).alias("score"))

@@ -140,7 +140,9 @@ def mixtures(texts: pa.Array, models: LanguageModels, settings: MixtureSettings)
     logs = np.add.reduceat(models.table[bucket], begin, axis=0).astype(np.float64)
     lettered = np.add.reduceat((bucket != 0).astype(np.int64), begin) > 0
     owner, logs = owner[lettered], logs[lettered]
-    likelihood = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -60)) if len(logs) else logs
+    if not len(owner):
+        return result
+    likelihood = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -60))
     live = np.unique(owner)
     owner = np.searchsorted(live, owner)
     weights = np.ones(len(owner))

@@ -15,18 +15,10 @@ from workforce_lake.operators import (
     dedup_by_key,
     melt_wide,
     name_key_column,
-    rename_columns,
     split_timestamp,
 )
 
 
-def test_rename_reorders_and_ignores_absent(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "x int, b int, a int")
-    out = rename_columns(df, {"a": "b", "b": "c", "z": "y"})
-    assert out.columns == ["b", "c", "x"]
-    assert out.first().asDict() == {"b": 3, "c": 2, "x": 1}
-
-
 def test_cast_columns_missing_raises(spark):
     df = spark.createDataFrame([("1",)], "a string")
     with pytest.raises(ValueError):

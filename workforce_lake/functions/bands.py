@@ -46,7 +46,7 @@ def overtime_band(avg_seconds: Column | str, standard_hours: Column | str) -> Co
     """
     avg = as_column(avg_seconds)
     hours = as_column(standard_hours)
-    excess = avg - F.lit(3600) * hours
+    excess = avg - F.lit(3600) * hours.cast("bigint")
     out = F.when(avg.isNull(), F.lit("no attendance")).when(hours.isNull(), F.lit("unknown"))
     for bound, label in OVERTIME_BANDS:
         out = out.when(excess < bound, F.lit(label))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from workforce_lake.functions.columns import as_column
 
 # Integer text: optional sign, digits, then an optional '.' and digits that are dropped.
-INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # Boolean spellings (compared lower-cased and trimmed).
 TRUE_TOKENS = ("yes", "y", "1")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from workforce_lake.functions.cleansing import trimmed
 from workforce_lake.functions.columns import as_column
 
-# The only accepted punch layout: yyyy-MM-dd HH:mm:ss.
-PUNCH_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# The only accepted punch layout: yyyy-MM-dd HH:mm:ss, from year 0001.
+YEAR = "(?:[0-9]{3}[1-9]|[0-9]{2}[1-9]0|[0-9][1-9]00|[1-9]000)"
+PUNCH_PATTERN = rf"^{YEAR}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"
 
 # Day columns of a clock sheet are named day_yyyy_MM_dd.
 DAY_COLUMN_PATTERN = re.compile(r"^day_([0-9]{4})_([0-9]{2})_([0-9]{2})$")

@@ -1,13 +1,13 @@
 """Wide-to-long reshaping.
 
-``explode(array(...))`` plans as one ``Generate`` inside whole-stage code generation, which is
-markedly faster on the 260-column clock sheets than ``unpivot`` (an ``Expand``). NULL cells are
+``explode(array(...))`` plans as one ``Generate``, which is markedly faster on the 260-column clock sheets than ``unpivot`` (an ``Expand``). NULL cells are
 kept, so a melt returns exactly rows × value columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from workforce_lake.functions.punches import parse_punch, time_of_day
 from workforce_lake.operators.columns import AUDIT_PREFIX
 
 
+SCAN_COLUMNS = 45
+
+
 def value_columns(df: DataFrame) -> list[str]:
     """Every column after the first, except ``sys_*`` audit columns."""
     return [c for c in df.columns[1:] if not c.startswith(AUDIT_PREFIX)]
@@ -30,6 +33,10 @@ def melt_wide(df: DataFrame, key: str | Column, cols: Sequence[str] | None = Non
     """
     cols = list(cols) if cols is not None else value_columns(df)
     key_col = quoted(key) if isinstance(key, str) else key
+    if len(cols) > SCAN_COLUMNS and not df.isStreaming:
+        # Wide sheets are read as several scans of a few columns each, which run in parallel.
+        slices = [cols[i:i + SCAN_COLUMNS] for i in range(0, len(cols), SCAN_COLUMNS)]
+        return reduce(DataFrame.union, (melt_wide(df, key, part, value_name, label_name) for part in slices))
     if label_name is None:
         return df.select(key_col, F.explode(F.array(*[quoted(c) for c in cols])).alias(value_name))
     cells = F.array(*[
@@ -39,22 +46,6 @@ def melt_wide(df: DataFrame, key: str | Column, cols: Sequence[str] | None = Non
     return df.select(key_col, F.inline(cells))
 
 
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Round-robin the rows when the scan yields fewer partitions than the cluster has cores.
-
-    A Parquet row group is never split, so a small file of very wide rows (a clock sheet)
-    may arrive as one or two partitions, and melting it multiplies the rows by its width.
-    Spreading the rows first lets every core parse cells. On lake-sized input the scan
-    already has more splits than cores and this returns ``df`` unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def split_timestamp(df: DataFrame, col: str, date_name: str = "date",
                     time_name: str = "time") -> DataFrame:
     """Replace a date-time text column with its date and its ``HH:mm:ss`` text.

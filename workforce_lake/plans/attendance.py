@@ -16,7 +16,7 @@ from workforce_lake.functions.bands import share_pct
 from workforce_lake.functions.columns import quoted
 from workforce_lake.functions.punches import column_date, parse_punch
 from workforce_lake.operators.ranking import count_better_in_group
-from workforce_lake.operators.reshape import spread_across_cores, value_columns
+from workforce_lake.operators.reshape import value_columns
 from workforce_lake.plans.gold import FACT_ATTENDANCE_SQL, PROFILE_SQL, STAFF_SQL
 from workforce_lake.plans.silver import SILVER_GENERAL_SQL
 from workforce_lake.plans.time_log import column_date_sql, punch_sql, sheet_cells_sql
@@ -64,7 +64,7 @@ def overtime_by_employee(attendance: DataFrame, general: DataFrame) -> DataFrame
         "employee_id", "cnt_standard_hours")
     joined = attendance.join(hours, attendance["fk_employee"] == hours["employee_id"])
     s = F.col(SECONDS)
-    standard = F.lit(3600) * F.col("cnt_standard_hours")
+    standard = F.lit(3600) * F.col("cnt_standard_hours").cast("bigint")
     over = s > standard
     return joined.groupBy("employee_id").agg(
         F.count(s).alias("cnt_days_counted"),
@@ -85,7 +85,7 @@ def day_column_status(sheet: DataFrame) -> DataFrame:
     dated = [(c, d) for c, d in dated if d is not None]
     if not dated:
         return sheet.sparkSession.createDataFrame([], "dt_column date, has_punch boolean")
-    cells = spread_across_cores(sheet).select(
+    cells = sheet.select(
         F.posexplode(F.array(*[quoted(c) for c, _ in dated])).alias("pos", "cell"))
     per_column = cells.groupBy("pos").agg(F.max(parse_punch("cell").isNotNull()).alias("has_punch"))
     dates = F.array(*[F.lit(d) for _, d in dated])

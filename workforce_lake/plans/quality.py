@@ -17,7 +17,7 @@ from workforce_lake.functions.cleansing import parse_int
 from workforce_lake.functions.columns import quoted
 from workforce_lake.functions.punches import cell_kind, column_date, parse_punch
 from workforce_lake.operators.columns import AUDIT_PREFIX
-from workforce_lake.operators.reshape import spread_across_cores, value_columns
+from workforce_lake.operators.reshape import value_columns
 from workforce_lake.plans.contracts import (
     EMPLOYEE_SURVEY,
     GENERAL_DATA,
@@ -51,7 +51,7 @@ def off_column_punches(in_sheet: DataFrame, out_sheet: DataFrame) -> DataFrame:
         dated = [(c, d) for c, d in dated if d is not None]
         key = sheet.columns[0]
         dates = F.array(*[F.lit(d) for _, d in dated])
-        melted = spread_across_cores(sheet).select(quoted(key).cast("string").alias("raw_id"),
+        melted = sheet.select(quoted(key).cast("string").alias("raw_id"),
                               F.posexplode(F.array(*[quoted(c) for c, _ in dated]))
                               .alias("pos", "cell"))
         punches = melted.select(F.lit(name).alias("sheet"), "raw_id",
@@ -66,7 +66,7 @@ def off_column_punches(in_sheet: DataFrame, out_sheet: DataFrame) -> DataFrame:
 def sheet_cell_quality(in_sheet: DataFrame, out_sheet: DataFrame) -> DataFrame:
     """Cells per sheet by kind: punch, NA marker, blank and broken."""
     def one(sheet: DataFrame, name: str) -> DataFrame:
-        cells = spread_across_cores(sheet).select(
+        cells = sheet.select(
             F.explode(F.array(*[quoted(c) for c in value_columns(sheet)])).alias("cell"))
         kinds = cells.select(cell_kind("cell").alias("k"))
         k = F.col("k")

@@ -23,7 +23,7 @@ from workforce_lake.functions.cleansing import (
     TRUE_TOKENS,
 )
 from workforce_lake.plans.contracts import EMPLOYEE_SURVEY, GENERAL_DATA, MANAGER_SURVEY, TableContract
-from workforce_lake.sources.storage import is_empty, read_parquet, table_path, write_parquet
+from workforce_lake.sources.storage import is_empty, read_parquet, refresh_registered, table_path, write_parquet
 
 
 def clean(df: DataFrame, contract: TableContract) -> DataFrame:
@@ -61,6 +61,7 @@ def run_silver_job(spark: SparkSession, contract: TableContract, bronze_root: st
         return None
     out = audit_columns(silver_frame(bronze, contract), source, loaded_at)
     write_parquet(out, target)
+    refresh_registered(spark, contract.table)
     return read_parquet(spark, target).count()
 
 

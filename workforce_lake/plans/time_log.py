@@ -18,9 +18,9 @@ from workforce_lake.functions.cleansing import INTEGER_PATTERN, parse_int
 from workforce_lake.functions.columns import quoted
 from workforce_lake.functions.punches import PUNCH_PATTERN, parse_punch, seconds_between, time_of_day
 from workforce_lake.operators.columns import audit_columns
-from workforce_lake.operators.reshape import melt_wide, spread_across_cores, value_columns
+from workforce_lake.operators.reshape import melt_wide, value_columns
 from workforce_lake.plans.contracts import TIME_LOG
-from workforce_lake.sources.storage import is_empty, read_parquet, table_path, write_parquet
+from workforce_lake.sources.storage import is_empty, read_parquet, refresh_registered, table_path, write_parquet
 
 IN_SIDE = "in"
 OUT_SIDE = "out"
@@ -36,7 +36,6 @@ def sheet_punches(sheet: DataFrame) -> DataFrame:
     remaining cells that are not real punches. Callers aggregate with ``min``/``max``, which
     skip those NULLs, so each cell is parsed exactly once.
     """
-    sheet = spread_across_cores(sheet)
     key = parse_int(quoted(sheet.columns[0])).alias("employee_id")
     melted = melt_wide(sheet, key, value_columns(sheet), value_name="cell")
     candidates = melted.where(F.col("employee_id").isNotNull()
@@ -116,6 +115,7 @@ def run_time_log_job(spark: SparkSession, bronze_root: str, silver_root: str,
         return None
     out = audit_columns(time_log_frame(in_sheet, out_sheet), f"{in_path},{out_path}", loaded_at)
     write_parquet(out, target)
+    refresh_registered(spark, TIME_LOG)
     return read_parquet(spark, target).count()
 
 

@@ -6,9 +6,10 @@ on every run. Landing files are header CSV read with every column as a nullable
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +30,10 @@ CSV_READ_OPTIONS = {
     "nullValue": "\u0000",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
+    # Standard CSV: a quote inside a quoted cell is doubled, and such a cell may span lines. A
+    # file is then read by one task, so large landings should arrive as many part files.
+    "escape": '"',
+    "multiLine": "true",
 }
 
 
@@ -91,11 +96,15 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or the folder set
-    on the running context with ``setCheckpointDir``."""
+    on the running context with ``setCheckpointDir``. A session that runs in one process and has
+    neither gets a temporary folder; a cluster never does."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    if not context.getCheckpointDir() and re.match(r"local(\[|$)", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    current = context.getCheckpointDir()
     return current.rsplit("/", 1)[0] if current else None
 
 
@@ -113,12 +122,13 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once, store the rows in the shared checkpoint folder and cut the lineage,
+    so every later use sees the very same values, whatever executors are lost."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    With a checkpoint folder the rows are written there (shared storage, so they survive the
-    loss of any executor and every later use sees the very same values); otherwise they are
-    persisted to memory and disk.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+def refresh_registered(spark: SparkSession, table: str) -> None:
+    """Let the catalog table ``ext_<table>``, where it exists, see files written since."""
+    if spark.catalog.tableExists(f"ext_{table}"):
+        spark.catalog.refreshTable(f"ext_{table}")

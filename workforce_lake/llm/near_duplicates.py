@@ -8,9 +8,9 @@ the work for it stops. Bands of the signature are bucket keys.
 
 Equal sets are folded into one node first, so copies cost nothing further. In every bucket
 each node is compared with the bucket's smallest node on the full sets, which ties large
-groups of near copies together with one comparison per node. Only nodes of a bucket that are
-then still apart are compared with each other, and not where their known similarities to the
-smallest node rule a link out. Confirmed links are grouped by union-find.
+groups of near copies together with one comparison per node. Nodes of a bucket that are then
+still apart are compared where they share one of their rarest shingles, as every linked pair
+does, and where small bitmaps of the sets don't rule the link out. Confirmed links are grouped by union-find.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ RANK_BITS = 56
 # Bytes kept of a shingle hash for the exact comparison: two sets of 500 shingles share a
 # chance value once in four million comparisons.
 KEPT_BYTES = 5
+FREQUENCY_BUCKETS = 1 << 20
+PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -124,6 +126,75 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "shared", (F.col("n_left") + F.col("n_right") - F.col("shared")).alias("total")))
 
 
+def _in_mixed_buckets(places: DataFrame, bucket: str, joined: DataFrame) -> DataFrame:
+    """The rows of ``places`` whose ``bucket`` has nodes of several components, with theirs."""
+    grouped = places.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = grouped.groupBy(bucket).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return grouped.join(mixed.select(bucket), bucket)
+
+
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A small bitmap of a set in which every shingle flips one bit. Two sets differ in at least
+    as many shingles as their bitmaps differ in bits."""
+    flips = np.bincount((mix(shingles) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def shingle_frequencies(sets: DataFrame) -> np.ndarray:
+    """In how many of ``sets`` the shingles of each hash bucket are. The table has a fixed
+    size; shingles that share a bucket only look more frequent than they are."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FREQUENCY_BUCKETS, np.int64)
+        for batch in batches:
+            for packed in batch.column("shingles").to_pylist():
+                np.add.at(total, (_unpack(packed) % FREQUENCY_BUCKETS).astype(np.int64), 1)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch({"bucket": seen, "n": total[seen]})
+
+    counted = sets.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(FREQUENCY_BUCKETS, np.int64)
+    table[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    return table
+
+
+def _sharing_rare_shingles(sets: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+    """Pairs of ``sets`` in different components that can be linked.
+
+    With the shingles of all sets in one order, two linked sets must share one of the first
+    ``n - ceil(n * percent / 100) + 1`` of either. In order of frequency those are rare, so a
+    passage that many documents quote brings few pairs. Parity bitmaps then rule out most pairs
+    that differ in more shingles than linked sets can.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(frequencies)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, bits = [], []
+            for packed in batch.column("shingles").to_pylist():
+                shingles = _unpack(packed)
+                bits.append(parity_bits(shingles))
+                order = np.lexsort((shingles, shared.value[shingles % FREQUENCY_BUCKETS]))
+                kept.append(shingles[order[:len(shingles) - -(-len(shingles) * percent // 100) + 1]].view(np.int64))
+            rows = pa.array(np.repeat(np.arange(len(kept)), [len(k) for k in kept]))
+            yield pa.record_batch({"shingle": np.concatenate(kept) if kept else np.zeros(0, np.int64),
+                                   "parity": pa.array(bits, pa.list_(pa.int64())).take(rows),
+                                   **{c: batch.column(c).take(rows) for c in ("node", "component", "n_shingles")}})
+
+    places = stored(sets.select("node", "component", "n_shingles", "shingles").mapInArrow(
+        rarest, "shingle long, parity array<long>, node binary, component binary, n_shingles long"), "rare-shingles")
+    mixed = places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    places = places.join(mixed.select("shingle"), "shingle")
+    left, right = (places.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n_shingles", "parity")))
+                   for s in ("a", "b"))
+    sizes = F.col("n_shingles_a"), F.col("n_shingles_b")
+    bits = sum((F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity_b", F.lit(k)))) for k in range(PARITY_WORDS)),
+               F.lit(0))
+    return (left.join(right, "shingle")
+            .where((F.col("component_a") < F.col("component_b")) & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+                   & (bits * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, banding: Banding = Banding()) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) whose shingle sets are linked.
 
@@ -161,20 +232,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, banding: Banding =
     links = firsts.where(near).select("a", "b")
     joined = stored(connected_components(links), "groups")
 
-    # Buckets of three and more whose members are still in several groups.
-    grouped = (members.where("n > 2").join(firsts.select(F.col("a").alias("node"), F.col("b").alias("least"),
-                                                         (F.col("shared") / F.col("total")).alias("likeness")),
-                                           ["node", "least"])
-               .join(joined, "node", "left").select("band", "node", "likeness",
-                                                    F.coalesce("component", "node").alias("component")))
-    apart = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = stored(grouped.join(apart.select("band"), "band"), "apart")
-    left, right = (apart.select("band", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "likeness", "component")))
-                   for s in ("a", "b"))
-    rest = (left.join(right, "band")
-            .where((F.col("component_a") < F.col("component_b"))
-                   & (F.abs(F.col("likeness_a") - F.col("likeness_b")) <= 1 - percent / 100 + 1e-9))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    # Buckets of three and more may still hold several groups. Each band now picks a member of
+    # its own for comparison, so a node meets up to as many others as there are bands.
+    wide = members.where("n > 2")
+    wide = wide.select("band", "node").union(wide.select("band", "least").distinct())
+    apart = stored(_in_mixed_buckets(wide, "band", joined), "apart")
+    pivots = apart.groupBy("band").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "band")).alias("pivot"))
+    second = (apart.join(pivots, "band").where(F.col("component") != F.col("pivot.component"))
+              .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct())
+    more = stored(_compared(second, sets).where(near).select("a", "b"), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        joined = stored(connected_components(links), "groups")
+
+    # What is apart even then is compared wherever a link is possible.
+    apart = _in_mixed_buckets(wide, "band", joined).select("node", "component").distinct()
+    rest = _sharing_rare_shingles(sets.join(apart, "node"), shingle_frequencies(sets), percent)
     more = stored(_compared(rest, sets).where(near).select("a", "b"), "links")
     if not more.isEmpty():
         joined = connected_components(links.union(more))

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 
 from workforce_lake.llm.words import filled, in_blocks
 
-CACHED_CHUNKS = 300_000
-BLOCK_BYTES = 16 << 20
+CACHED_CHUNKS = 200_000
+BLOCK_BYTES = 4 << 20
 # White space on both sides of a space: the one case where a byte-level tokeniser does not
 # split before a space.
 UNSPLIT_SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"

@@ -90,6 +90,8 @@ def in_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple
         end = max(start + 1, int(np.searchsorted(sizes, done + block_bytes, side="right")))
         yield start, end
         start = end
+    # Workers live on after their task; what Arrow holds in reserve would add up.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(vocabulary: pa.Array) -> np.ndarray:

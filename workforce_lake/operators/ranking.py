@@ -27,6 +27,8 @@ from workforce_lake.functions.columns import quoted
 from workforce_lake.sources.storage import materialise
 
 DEFAULT_BUCKETS = 128
+# Tasks that share the distinct values of one group while they look up their range.
+SPREAD = 32
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
@@ -62,7 +64,10 @@ def count_better_in_group(df: DataFrame, groups: Sequence[str], value: str,
     # order), and every later step must see the same split points, so they are computed once.
     splits = materialise(counts.groupBy(*groups).agg(
         F.percentile_approx(value, fractions, 1000).alias("_splits")))
-    bucketed = (counts.alias("c").join(splits.alias("s"), _null_safe_on(counts, splits, groups))
+    # Every group's split points are repeated, so that a large group's values need not meet in one task.
+    counts = counts.withColumn("_part", F.pmod(F.xxhash64(value), F.lit(SPREAD)))
+    splits = splits.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
+    bucketed = (counts.alias("c").join(splits.alias("s"), _null_safe_on(counts, splits, [*groups, "_part"]))
                 .select(*[F.col(f"c.{g}").alias(g) for g in groups], F.col(f"c.{value}"),
                         F.col("c._n"),
                         F.size(F.filter("s._splits", lambda s: s < F.col(f"c.{value}")))

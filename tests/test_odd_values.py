@@ -8,7 +8,8 @@ from workforce_lake.functions.bands import overtime_band
 from workforce_lake.functions.cleansing import parse_int
 from workforce_lake.functions.punches import parse_punch
 from workforce_lake.operators.reshape import melt_wide
-from workforce_lake.plans.modelling import attrition_driver_importance
+from workforce_lake.plans.attendance import absence_rate_by_department
+from workforce_lake.plans.modelling import attrition_driver_importance, employee_segments, train_attrition_model
 from workforce_lake.plans.workforce import Workforce
 from workforce_lake.sources.storage import read_csv_raw, refresh_registered
 
@@ -43,6 +44,30 @@ def test_many_job_roles_rank_drivers(spark, small_dir):
     assert ranked[0].importance > 0 and len({r.feature for r in ranked}) == len(ranked)
 
 
+def test_models_cope_with_a_feature_without_values(spark, small_dir):
+    features = Workforce.from_extracts(spark, small_dir).features
+    blank = features.withColumn("avg_seconds_worked", F.lit(None).cast("double"))
+    employees = features.count()
+    importance = {r.feature: r.importance for r in attrition_driver_importance(blank).collect()}
+    assert importance["avg_seconds_worked"] == 0 and max(importance.values()) > 0
+    scores = train_attrition_model(blank).scores
+    assert scores.where("prob_attrition between 0 and 1").count() == employees
+    segments = employee_segments(blank)
+    assert segments.where("distance_to_centre >= 0").count() == employees
+    assert segments.select("id_segment").distinct().count() > 1
+
+
+def test_department_absent_for_a_month_shows_in_full(spark):
+    staff = spark.createDataFrame([(1, "Sales"), (2, "Legal")], "employee_id int, cat_department string")
+    sheet = spark.createDataFrame([("1", "2025-01-02 09:00:00", "2025-02-03 09:00:00"), ("2", "NA", "2025-02-03 08:00:00")],
+                                  "employee_id string, day_2025_01_02 string, day_2025_02_03 string")
+    attended = spark.sql("SELECT * FROM VALUES (1, DATE'2025-01-02'), (1, DATE'2025-02-03'), (2, DATE'2025-02-03') "
+                         "AS t(fk_employee, dt_work)")
+    got = {(r.cat_department, r.dt_month.month): (r.cnt_days_present, r.pct_absent)
+           for r in absence_rate_by_department(staff, attended, sheet).collect()}
+    assert got == {("Sales", 1): (1, 0.0), ("Sales", 2): (1, 0.0), ("Legal", 1): (0, 100.0), ("Legal", 2): (1, 0.0)}
+
+
 def test_registered_table_sees_new_files(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.range(3).write.parquet(path)

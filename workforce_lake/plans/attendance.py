@@ -182,9 +182,9 @@ def absence_rate_by_department(staff: DataFrame, attendance: DataFrame,
     """Share of possible attendance days missed, per department label and month.
 
     Possible days are the department's employees times the month's open days; attended days
-    are attendance rows on open days. One row per department and month with at least one
-    attended open day. Three aggregates joined on their keys (department; month; department
-    and month), so no department is ever paired with every month row by row.
+    are attendance rows on open days. One row per department and month with open days, so a
+    department that missed a whole month shows 100%. The list of months, bounded by the sheet's
+    columns, travels as one value.
     """
     days = open_days(in_sheet).select("dt_open", F.trunc("dt_open", "month").alias("dt_month"))
     per_month = days.groupBy("dt_month").agg(F.count(F.lit(1)).alias("cnt_open_days"))
@@ -194,7 +194,10 @@ def absence_rate_by_department(staff: DataFrame, attendance: DataFrame,
                .join(depts, attendance["fk_employee"] == depts["employee_id"])
                .groupBy("cat_department", "dt_month")
                .agg(F.count(F.lit(1)).alias("cnt_days_present")))
-    out = present.join(headcount, "cat_department").join(per_month, "dt_month")
+    months = per_month.agg(F.collect_list(F.struct("dt_month", "cnt_open_days"))).scalar()
+    possible_days = headcount.withColumn("months", months).select("cat_department", "cnt_employees", F.inline("months"))
+    out = (possible_days.join(present, ["cat_department", "dt_month"], "left")
+           .withColumn("cnt_days_present", F.coalesce("cnt_days_present", F.lit(0).cast("bigint"))))
     possible = F.col("cnt_employees") * F.col("cnt_open_days")
     return out.select(
         "cat_department", "dt_month", "cnt_employees", "cnt_open_days", "cnt_days_present",
@@ -424,9 +427,10 @@ headcount AS (SELECT cat_department, count(*)::BIGINT AS cnt_employees FROM staf
 present AS (SELECT s.cat_department, o.dt_month, count(*)::BIGINT AS cnt_days_present
             FROM ({FACT_ATTENDANCE_SQL}) a JOIN open_days o ON a.dt_work = o.dt_open
             JOIN staff s ON a.fk_employee = s.employee_id GROUP BY 1, 2)
-SELECT p.cat_department, p.dt_month, h.cnt_employees, m.cnt_open_days, p.cnt_days_present,
-       100.0::DOUBLE * (h.cnt_employees * m.cnt_open_days - p.cnt_days_present)
+SELECT h.cat_department, m.dt_month, h.cnt_employees, m.cnt_open_days,
+       coalesce(p.cnt_days_present, 0) AS cnt_days_present,
+       100.0::DOUBLE * (h.cnt_employees * m.cnt_open_days - coalesce(p.cnt_days_present, 0))
        / (h.cnt_employees * m.cnt_open_days) AS pct_absent
-FROM present p JOIN headcount h ON p.cat_department = h.cat_department
-JOIN per_month m ON p.dt_month = m.dt_month
+FROM headcount h CROSS JOIN per_month m
+LEFT JOIN present p ON p.cat_department = h.cat_department AND p.dt_month = m.dt_month
 """

@@ -101,6 +101,14 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.without_near_duplicates(no_docs).count() == 0
 
 
+def test_large_buckets_join_like_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LARGE", 3)
+    places = spark.createDataFrame([(b, k) for b, n in ((1, 20), (2, 3), (3, 2), (4, 1)) for k in range(n)], "band long, node long")
+    buckets = places.groupBy("band").agg({"node": "max", "*": "count"}).toDF("band", "last", "n").where("n > 1")
+    found = sorted(map(tuple, near_duplicates._with_bucket(places, buckets).select("band", "node", "last", "n").collect()))
+    assert found == sorted((b, k, n - 1, n) for b, n in ((1, 20), (2, 3), (3, 2)) for k in range(n))
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

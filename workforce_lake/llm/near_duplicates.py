@@ -34,6 +34,7 @@ RANK_BITS = 56
 KEPT_BYTES = 5
 FREQUENCY_BUCKETS = 1 << 20
 PARITY_WORDS = 16
+LARGE = 1000
 
 
 @dataclass(frozen=True)
@@ -126,11 +127,27 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "shared", (F.col("n_left") + F.col("n_right") - F.col("shared")).alias("total")))
 
 
-def _in_mixed_buckets(places: DataFrame, bucket: str, joined: DataFrame) -> DataFrame:
-    """The rows of ``places`` whose ``bucket`` has nodes of several components, with theirs."""
+def _with_bucket(places: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``places`` with the columns of ``buckets`` (one row per ``band``, ``n`` its places), where
+    there is one.
+
+    Fewer than ``LARGE`` buckets can each hold over a ``LARGE``-th of all places. These are sent
+    to every task, so that the places of a large bucket stay spread over all of them.
+    """
+    buckets = stored(buckets, "bucket-sizes")
+    total = buckets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_large = F.col("n") * LARGE > total
+    large = F.broadcast(buckets.where(is_large))
+    others = places.join(large.select("band"), "band", "left_anti").join(buckets.where(~is_large), "band")
+    return places.join(large, "band").unionByName(others)
+
+
+def _in_mixed_buckets(places: DataFrame, joined: DataFrame) -> DataFrame:
+    """The rows of ``places`` whose bucket has nodes of several components, with theirs."""
     grouped = places.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = grouped.groupBy(bucket).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return grouped.join(mixed.select(bucket), bucket)
+    mixed = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+             .where("low <> high"))
+    return _with_bucket(grouped, mixed.select("band", "n")).drop("n")
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
@@ -220,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, banding: Banding =
 
     places = worded.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
     buckets = places.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = stored(places.join(buckets, "band").where("node <> least"), "buckets")
+    members = stored(_with_bucket(places, buckets).where("node <> least"), "buckets")
     sets = (worded.select("node", "n_shingles", "shingles")
             .join(members.select("node").union(members.select("least")).distinct(), "node", "left_semi")
             .dropDuplicates(["node"]))
@@ -236,9 +253,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, banding: Banding =
     # its own for comparison, so a node meets up to as many others as there are bands.
     wide = members.where("n > 2")
     wide = wide.select("band", "node").union(wide.select("band", "least").distinct())
-    apart = stored(_in_mixed_buckets(wide, "band", joined), "apart")
-    pivots = apart.groupBy("band").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "band")).alias("pivot"))
-    second = (apart.join(pivots, "band").where(F.col("component") != F.col("pivot.component"))
+    apart = stored(_in_mixed_buckets(wide, joined), "apart")
+    pivots = apart.groupBy("band").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "band")).alias("pivot"),
+                                       F.count("*").alias("n"))
+    second = (_with_bucket(apart, pivots).where(F.col("component") != F.col("pivot.component"))
               .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct())
     more = stored(_compared(second, sets).where(near).select("a", "b"), "links")
     if not more.isEmpty():
@@ -246,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, banding: Banding =
         joined = stored(connected_components(links), "groups")
 
     # What is apart even then is compared wherever a link is possible.
-    apart = _in_mixed_buckets(wide, "band", joined).select("node", "component").distinct()
+    apart = _in_mixed_buckets(wide, joined).select("node", "component").distinct()
     rest = _sharing_rare_shingles(sets.join(apart, "node"), shingle_frequencies(sets), percent)
     more = stored(_compared(rest, sets).where(near).select("a", "b"), "links")
     if not more.isEmpty():

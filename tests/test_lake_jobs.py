@@ -6,14 +6,18 @@ import os
 
 import pytest
 
+from workforce_lake import jobs
+from workforce_lake.operators.columns import audit_columns
 from workforce_lake.plans.bronze import bronze_ingest
-from workforce_lake.plans.contracts import EMPLOYEE_SURVEY
+from workforce_lake.plans.contracts import EMPLOYEE_SURVEY, PER_EMPLOYEE_CONTRACTS
 from workforce_lake.plans.incremental import TimeLogStore
 from workforce_lake.plans.refresh import lakehouse_refresh
 from workforce_lake.plans.serving import gold_refresh, serving_views
 from workforce_lake.plans.silver import run_silver_job
-from workforce_lake.plans.time_log import time_log_frame
-from workforce_lake.sources.storage import read_parquet, table_path
+from workforce_lake.plans.time_log import run_time_log_job, time_log_frame
+from workforce_lake.plans.workforce import Workforce
+from workforce_lake.sources.extracts import LANDING_TABLES, read_extract
+from workforce_lake.sources.storage import read_parquet, table_path, write_parquet
 
 # Small landing files written by the tests; values are invented for the tests and include
 # padding, placeholders, quoted empty strings, repeated rows and conflicting keys.
@@ -158,9 +162,40 @@ def test_gold_refresh_and_serving(spark, tmp_root):
     assert {r.cat_department: r.n for r in sql} == {"Sales": 1, " SALES": 1}
 
 
+def test_reports_from_the_lake_equal_those_from_extracts(spark, small_dir, tmp_root):
+    bronze, silver = os.path.join(tmp_root, "bronze"), os.path.join(tmp_root, "silver")
+    for t in LANDING_TABLES:
+        write_parquet(audit_columns(read_extract(spark, small_dir, t), "extracts"), table_path(bronze, t))
+    for contract in PER_EMPLOYEE_CONTRACTS:
+        run_silver_job(spark, contract, bronze, silver)
+    run_time_log_job(spark, bronze, silver)
+    lake = Workforce.from_lake(spark, bronze, silver)
+    for report in (jobs.attrition_by_department, jobs.attrition_by_survey_scores, jobs.compa_ratio, jobs.monthly_hours_by_employee,
+                   jobs.overtime_by_employee, jobs.company_closure_days, jobs.absence_rate_by_department,
+                   jobs.one_sided_punch_days, jobs.cleansing_rejects, jobs.orphan_employee_ids, jobs.landing_schema_check):
+        found, expected = report(spark, lake), report(spark, small_dir)
+        assert found.columns == expected.columns
+        rows = expected.count()
+        assert rows and found.count() == rows and found.exceptAll(expected).isEmpty(), report.__name__
+    # Attendance comes from the stored time log, without the clock sheets.
+    files = jobs.monthly_hours_by_employee(spark, lake).inputFiles()
+    assert files and all("/time_log/" in f for f in files)
+
+
+def test_gold_views_outlive_the_session_and_follow_a_refresh(spark, tmp_root):
+    landing = write_landing(tmp_root)
+    bronze, silver, gold = (os.path.join(tmp_root, x) for x in ("bronze", "silver", "gold"))
+    lakehouse_refresh(spark, landing, bronze, silver)
+    gold_refresh(spark, silver, gold)
+    other = spark.newSession()
+    assert other.table("vw_fact_employee").count() == 2
+    write_parquet(read_parquet(spark, table_path(gold, "fact_employee")).limit(1), table_path(tmp_root, "one"))
+    write_parquet(read_parquet(spark, table_path(tmp_root, "one")), table_path(gold, "fact_employee"))
+    assert other.table("vw_fact_employee").count() == 1
+
+
 def test_incremental_merge_equals_full_rebuild(spark, small_dir):
     from workforce_lake.functions.punches import column_date
-    from workforce_lake.sources.extracts import read_extract
     from workforce_lake.sources.storage import shared_work_dir
     ins, outs = read_extract(spark, small_dir, "in_time"), read_extract(spark, small_dir, "out_time")
     store = TimeLogStore(spark, shared_work_dir(spark, "test-store"))

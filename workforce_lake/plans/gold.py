@@ -9,6 +9,8 @@ the hash partitioning that deduplication already produced.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,25 +74,21 @@ def age_buckets(general: DataFrame) -> DataFrame:
     return general.select("employee_id", age_band("age_years").alias("cat_age_band"))
 
 
-def attribute_dimensions(staff: DataFrame) -> DataFrame:
-    """``(dimension, id_attr, cat_label, cnt_employees)`` for the six attribute dimensions.
+def attribute_dimensions(staff: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """``(dimension, id_attr, cat_label, cnt_employees)`` for the six attribute dimensions, or
+    for some of them.
 
-    ``staff`` is ``employees(...)``. The six label columns are stacked in one pass and counted
-    in one aggregate.
+    ``staff`` is ``employees(...)``. The label columns are stacked in one pass and counted in one
+    aggregate; only those of the wanted dimensions are read.
     """
     stacked = staff.select(F.inline(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(f"cat_{d}").alias("cat_label"))
-        for d in DIMENSIONS])))
+        for d in dimensions])))
     counted = stacked.groupBy("dimension", "cat_label").agg(F.count(F.lit(1)).alias("cnt_employees"))
     return counted.select("dimension", F.md5("cat_label").alias("id_attr"), "cat_label",
                           "cnt_employees")
 
 
-def dimension_table(dimensions: DataFrame, dimension: str) -> DataFrame:
-    """The rows of one dimension."""
-    return dimensions.where(F.col("dimension") == dimension)
-
-
 def employee_profile(staff: DataFrame, employee_survey: DataFrame,
                      manager_survey: DataFrame) -> DataFrame:
     """Employees with their five survey scores (NULL when absent). Survey ids absent from the

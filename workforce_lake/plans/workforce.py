@@ -21,9 +21,8 @@ from workforce_lake.plans.time_log import punch_days, paired_days
 from workforce_lake.sources.extracts import (
     EMPLOYEE_SURVEY as EMPLOYEE_SURVEY_TABLE,
     GENERAL_DATA as GENERAL_DATA_TABLE,
-    IN_TIME,
+    LANDING_TABLES,
     MANAGER_SURVEY as MANAGER_SURVEY_TABLE,
-    OUT_TIME,
     read_extract,
 )
 from workforce_lake.sources.storage import read_parquet, table_path
@@ -40,8 +39,7 @@ class Workforce:
     @classmethod
     def from_extracts(cls, spark: SparkSession, root: str) -> "Workforce":
         """Raw tables from a folder of Parquet landing extracts."""
-        return cls(*(read_extract(spark, root, t) for t in (
-            GENERAL_DATA_TABLE, EMPLOYEE_SURVEY_TABLE, MANAGER_SURVEY_TABLE, IN_TIME, OUT_TIME)))
+        return cls(*(read_extract(spark, root, t) for t in LANDING_TABLES))
 
     @classmethod
     def from_silver(cls, spark: SparkSession, silver_root: str) -> "Workforce":
@@ -55,6 +53,15 @@ class Workforce:
             w.__dict__[attr] = drop_audit_columns(read_parquet(spark, table_path(silver_root, table)))
         return w
 
+    @classmethod
+    def from_lake(cls, spark: SparkSession, bronze_root: str, silver_root: str) -> "Workforce":
+        """Everything from the stored lake: the cleaned tables and the time log from silver, and
+        from bronze the raw values that the sheet and data-quality reports look at."""
+        w = cls.from_silver(spark, silver_root)
+        w.general_raw, w.employee_survey_raw, w.manager_survey_raw, w.in_sheet, w.out_sheet = (
+            drop_audit_columns(read_parquet(spark, table_path(bronze_root, t))) for t in LANDING_TABLES)
+        return w
+
     # silver
     @cached_property
     def general(self) -> DataFrame:

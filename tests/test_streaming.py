@@ -56,6 +56,7 @@ def test_attendance_stream_equals_batch(spark, tmp_root, small_dir):
              .write.mode("append").parquet(folder))
         got = attendance_stream_daily(spark, in_dir, out_dir, work, ins.schema,
                                       max_files_per_trigger=1)
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
     expected = daily_attendance(fact_attendance(time_log_frame(ins, outs)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -81,6 +82,7 @@ def test_compaction_keeps_the_current_state(spark, tmp_root):
     write_batch(2, [(2, day, ts - dt.timedelta(hours=1), ts)])
     got = {r.employee_id: (r.ts_in, r.ts_out) for r in current_punch_days(spark, work).collect()}
     assert got == {1: (ts, ts + dt.timedelta(hours=8)), 2: (ts - dt.timedelta(hours=1), ts)}
+    assert compact_changes(spark, work, min_batches=2) == 1
     assert compact_changes(spark, work) == 2
     again = {r.employee_id: (r.ts_in, r.ts_out)
              for r in current_punch_days(spark, work).collect()}

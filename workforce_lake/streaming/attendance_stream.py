@@ -1,14 +1,13 @@
 """Daily attendance kept current while clock-sheet rows stream in.
 
 Sheet rows arrive as files in two folders (clock-ins, clock-outs), in any order and split
-across any number of batches. One streaming query melts both streams, tags each punch with
-its side and keeps, in the checkpointed state store, the earliest clock-in and latest
-clock-out per employee and date. In update mode each micro-batch emits the keys it changed;
-``foreachBatch`` writes them to a per-batch partition of a change log, replacing that
-partition if the batch is replayed after a restart, so the log is exactly-once. The daily
-counts are read from the log: for each key the newest state wins, which equals the min/max
-over everything seen. ``compact_changes`` folds the log into snapshots, so a read touches
-one compact table plus the partitions written since.
+across any number of batches. One streaming query melts both streams and tags each punch with
+its side. Each micro-batch writes the earliest clock-in and latest clock-out that it holds per
+employee and date to a partition of its own in a change log, replacing that partition if the
+batch is replayed after a restart, so the log is exactly-once. The stream keeps no state: the
+earliest and latest over everything seen are those over the log's rows, however late a punch
+arrives. ``compact_changes`` folds the log into snapshots, so a read touches one compact table
+plus the partitions written since.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from workforce_lake.sources.storage import (
 
 def _write_changes(log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
+        (merge_punch_days(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id")
@@ -44,7 +43,7 @@ def start_attendance_stream(spark: SparkSession, in_folder: str, out_folder: str
                             work_root: str, schema: StructType,
                             max_files_per_trigger: int | None = 1,
                             available_now: bool = True) -> StreamingQuery:
-    """Start the stateful stream; state and progress live under ``work_root``."""
+    """Start the stream; its progress and change log live under ``work_root``."""
     def read(folder: str) -> DataFrame:
         r = spark.readStream.schema(schema)
         if max_files_per_trigger:
@@ -53,11 +52,10 @@ def start_attendance_stream(spark: SparkSession, in_folder: str, out_folder: str
 
     partials = (side_partials(read(in_folder), IN_SIDE)
                 .unionByName(side_partials(read(out_folder), OUT_SIDE)))
-    state = merge_punch_days(partials)
-    writer = (state.writeStream.outputMode("update")
+    writer = (partials.writeStream.outputMode("append")
               .option("checkpointLocation", table_path(work_root, "checkpoint"))
               .foreachBatch(_write_changes(table_path(work_root, "changes")))
-              .queryName("attendance_state"))
+              .queryName("attendance_changes"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
@@ -101,18 +99,19 @@ def current_punch_days(spark: SparkSession, work_root: str) -> DataFrame:
     return merge_punch_days(out)
 
 
-def compact_changes(spark: SparkSession, work_root: str) -> int:
+def compact_changes(spark: SparkSession, work_root: str, min_batches: int = 1) -> int:
     """Fold the change-log partitions written since the last snapshot into a new snapshot
     ``snapshots/upto=<batch id>``, so later reads touch one compact table plus the newest
     partitions. Safe while the stream runs: only batch ids already in the log are folded,
-    and a snapshot counts only once its ``_SUCCESS`` marker exists. Returns the last batch
-    id folded in (-1 when there is nothing yet)."""
+    and a snapshot counts only once its ``_SUCCESS`` marker exists. With fewer than
+    ``min_batches`` new batch ids the snapshot stays as it is. Returns the last batch id folded
+    in (-1 when there is nothing yet)."""
     upto, snapshot = _latest_snapshot(spark, work_root)
     changes = _changes_after(spark, work_root, upto)
     if changes is None:
         return upto
     newest = changes.agg(F.max("batch_id")).first()[0]
-    if newest is None:
+    if newest is None or newest - upto < min_batches:
         return upto
     merged = changes.where(F.col("batch_id") <= newest).drop("batch_id")
     if snapshot:
@@ -129,12 +128,13 @@ def current_daily_attendance(spark: SparkSession, work_root: str) -> DataFrame:
 
 def attendance_stream_daily(spark: SparkSession, in_folder: str, out_folder: str,
                             work_root: str, schema: StructType | None = None,
-                            max_files_per_trigger: int | None = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = 1,
+                            compact_after: int = 50) -> DataFrame:
     """Process every sheet file that has arrived (resuming from the checkpoint) and return the
-    current daily attendance."""
+    current daily attendance. The full history is rewritten once in ``compact_after`` batches."""
     schema = schema or read_parquet(spark, in_folder).schema
     q = start_attendance_stream(spark, in_folder, out_folder, work_root, schema,
                                 max_files_per_trigger, available_now=True)
     q.awaitTermination()
-    compact_changes(spark, work_root)
+    compact_changes(spark, work_root, compact_after)
     return current_daily_attendance(spark, work_root)

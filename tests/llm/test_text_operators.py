@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -213,6 +214,35 @@ def test_licences(spark, odd_docs):
     assert all(n == split_plain_words(pa.array([t], pa.string())).counts[0] for t, n in counts.items())
 
 
+def shortest_match(pattern: str) -> str:
+    """A text that the pattern of a licence rule matches as a whole, without its optional parts."""
+    left = re.sub(r"\[(.)[^]]*\]", r"\1", pattern.removeprefix("(?<= )").removesuffix("(?= )"))
+    while "(?:" in left:
+        left = re.sub(r"\(\?:([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], left)
+    return re.sub(r".\?", "", left)
+
+
+def test_every_licence_rule_finds_its_own_match(spark):
+    rules = licenses.signature_rules()
+    texts = spark.createDataFrame([(r.place, shortest_match(r.pattern)) for r in rules], "doc_id long, text string")
+    got = {r.doc_id: {p.label for p in r.licences.places} for r in licenses.licence_detections(texts).collect()}
+    assert [(r.label, r.pattern) for r in rules if r.label not in got[r.place]] == []
+
+
+def test_licence_wording(spark):
+    expected = {
+        "released under the GNU GPL license": "gpl", "Expat License": "mit", "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: Unlicense": "unlicense", "GPLv3": "gpl-3",
+        "released under the GPL": "gpl", "Permission is hereby granted, free of charge": "mit", "BSD-3-Clause": "bsd-3",
+        "Redistribution and use in source and binary forms": "bsd", "available under Apache 2.0": "apache-2.0",
+        "GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3",
+        "published by MIT": None, "PHP 3.0 and Apache 2.0.52 run the limits": None}
+    texts = spark.createDataFrame([(t,) for t in expected], "text string")
+    for row in licenses.licence_detections(texts).collect():
+        labels = {p.label for p in row.licences.places}
+        assert expected[row.text] in labels if expected[row.text] else not labels, (row.text, labels)
+
+
 def test_preferences(spark):
     # Made-up chat turns.
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (2, 0, "user", "Bye"), (3, None, None, None), (None, 0, "user", "x")]

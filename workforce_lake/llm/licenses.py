@@ -1,14 +1,16 @@
 """Find licence statements with ordered signature rules.
 
-A rule is a regular expression over the plain words of a text, with a keyword that must be
-there before the expression is tried. Rules are written as sentence patterns over a table of
-licences: an SPDX tag, a grant ("licensed under ..."), a name with a version, and a bare name.
-They are ordered; where detections overlap, one that lies inside a detection of an earlier
-rule is dropped. The whole scan is built from Spark functions.
+A rule is a regular expression over the plain words of a text. Rules come from three tables:
+full names, short names, and sentences that only one licence text or notice has. Names are
+written as an SPDX tag, as a grant ("licensed under ..."), with a version, and alone. Before an
+expression is tried, the text must hold its keyword: the longest plain part that every match
+has. Rules are ordered; where detections overlap, one that lies inside a detection of an
+earlier rule is dropped. The whole scan is built from Spark functions.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,58 +18,113 @@ from pyspark.sql import functions as F
 
 from workforce_lake.llm.words import ASCII_NON_WORD
 
-# Licence label, keyword, names in plain words, versions in plain words.
+# Licence label, name in plain words, versions in plain words.
 LICENCES = [
-    ("gpl", "general public", "gnu general public licen[sc]e|gnu gpl licen[sc]e", "1 0|2 0|3 0|1|2|3"),
-    ("lgpl", "lesser general", "gnu lesser general public licen[sc]e", "2 1|3 0|3"),
-    ("lgpl", "library general", "gnu library general public licen[sc]e", "2 0|2"),
-    ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e", "1 0|3 0|3"),
-    ("gfdl", "free documentation", "gnu free documentation licen[sc]e", "1 1|1 2|1 3"),
-    ("apache", "apache", "apache (?:software )?licen[sc]e", "1 0|1 1|2 0|2"),
-    ("mit", "mit", "mit licen[sc]e|expat licen[sc]e", "0"),
-    ("bsd", "bsd", "(?:[0234] clause )?bsd licen[sc]e|(?:new|modified|simplified) bsd licen[sc]e", "2|3|4"),
-    ("cc0", "cc0", "cc0(?: public domain dedication)?", "1 0"),
-    ("cc-by", "cc by", "cc by", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "by sa", "cc by sa", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "by nc", "cc by nc", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nd", "by nd", "cc by nd", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-sa", "nc sa", "cc by nc sa", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-nd", "nc nd", "cc by nc nd", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by", "creative commons", "creative commons attribution(?: international)?(?: licen[sc]e)?", "2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike(?: licen[sc]e)?", "2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?: licen[sc]e)?", "2 0|2 5|3 0|4 0"),
-    ("mpl", "mozilla", "mozilla public licen[sc]e", "1 0|1 1|2 0"),
-    ("epl", "eclipse", "eclipse public licen[sc]e", "1 0|2 0"),
-    ("cddl", "common development", "common development and distribution licen[sc]e", "1 0|1 1"),
-    ("cpl", "common public", "common public licen[sc]e", "1 0"),
-    ("eupl", "european union", "european union public licen[sc]e", "1 0|1 1|1 2"),
-    ("artistic", "artistic", "artistic licen[sc]e", "1 0|2 0"),
-    ("bsl", "boost", "boost software licen[sc]e", "1 0"),
-    ("busl", "business source", "business source licen[sc]e", "1 0|1 1"),
-    ("isc", "isc", "isc licen[sc]e", "0"),
-    ("zlib", "zlib", "zlib(?: libpng)? licen[sc]e", "0"),
-    ("unlicense", "unlicense", "(?:the )?unlicense", "0"),
-    ("wtfpl", "what the", "do what the fuck you want to public licen[sc]e", "1|2"),
-    ("psf", "python software", "python software foundation licen[sc]e", "2 0|2"),
-    ("php", "php", "php licen[sc]e", "3 0|3 01"),
-    ("ofl", "open font", "sil open font licen[sc]e", "1 0|1 1"),
-    ("odbl", "open database", "open database licen[sc]e", "1 0"),
-    ("odc-by", "open data commons", "open data commons attribution licen[sc]e", "1 0"),
-    ("ogl", "open government", "open government licen[sc]e", "1 0|2 0|3 0"),
-    ("postgresql", "postgresql", "postgresql licen[sc]e", "0"),
-    ("openssl", "openssl", "openssl licen[sc]e", "0"),
-    ("ms-pl", "microsoft public", "microsoft public licen[sc]e", "0"),
-    ("ms-rl", "microsoft reciprocal", "microsoft reciprocal licen[sc]e", "0"),
-    ("osl", "open software", "open software licen[sc]e", "1 0|2 0|2 1|3 0"),
-    ("afl", "academic free", "academic free licen[sc]e", "2 0|2 1|3 0"),
-    ("qpl", "q public", "q public licen[sc]e", "1 0"),
-    ("public-domain", "public domain", "(?:released (?:in)?to|in|dedicated to) the public domain", "0"),
+    ("gpl", "gnu general public licen[sc]e", "1 0|2 0|3 0|1|2|3"),
+    ("gpl", "gnu gpl licen[sc]e", "1 0|2 0|3 0|1|2|3"),
+    ("lgpl", "gnu lesser general public licen[sc]e", "2 1|3 0|3"),
+    ("lgpl", "gnu library general public licen[sc]e", "2 0|2"),
+    ("agpl", "(?:gnu )?affero general public licen[sc]e", "1 0|3 0|3"),
+    ("gfdl", "gnu free documentation licen[sc]e", "1 1|1 2|1 3"),
+    ("apache", "apache (?:software )?licen[sc]e", "1 0|1 1|2 0|2"),
+    ("mit", "mit licen[sc]e", ""),
+    ("mit", "expat licen[sc]e", ""),
+    ("bsd", "(?:[0234] clause |new |modified |simplified )?bsd licen[sc]e", "2|3|4"),
+    ("cc0", "cc0(?: public domain dedication)?", "1 0"),
+    ("cc-by", "cc by", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-sa", "cc by sa", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "cc by nc", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nd", "cc by nd", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-sa", "cc by nc sa", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-nd", "cc by nc nd", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by", "creative commons attribution(?: international)?(?: licen[sc]e)?", "2 0|2 5|3 0|4 0"),
+    ("cc-by-sa", "creative commons attribution share ?alike(?: licen[sc]e)?", "2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "creative commons attribution non ?commercial(?: licen[sc]e)?", "2 0|2 5|3 0|4 0"),
+    ("mpl", "mozilla public licen[sc]e", "1 0|1 1|2 0"),
+    ("epl", "eclipse public licen[sc]e", "1 0|2 0"),
+    ("cddl", "common development and distribution licen[sc]e", "1 0|1 1"),
+    ("cpl", "common public licen[sc]e", "1 0"),
+    ("eupl", "european union public licen[sc]e", "1 0|1 1|1 2"),
+    ("artistic", "artistic licen[sc]e", "1 0|2 0"),
+    ("bsl", "boost software licen[sc]e", "1 0"),
+    ("busl", "business source licen[sc]e", "1 0|1 1"),
+    ("isc", "isc licen[sc]e", ""),
+    ("zlib", "zlib(?: libpng)? licen[sc]e", ""),
+    ("unlicense", "(?:the )?unlicense", ""),
+    ("wtfpl", "do what the fuck you want to public licen[sc]e", "1|2"),
+    ("psf", "python software foundation licen[sc]e", "2 0|2"),
+    ("php", "php licen[sc]e", "3 0|3 01"),
+    ("ofl", "sil open font licen[sc]e", "1 0|1 1"),
+    ("odbl", "open database licen[sc]e", "1 0"),
+    ("odc-by", "open data commons attribution licen[sc]e", "1 0"),
+    ("ogl", "open government licen[sc]e", "1 0|2 0|3 0"),
+    ("postgresql", "postgresql licen[sc]e", ""),
+    ("openssl", "openssl licen[sc]e", ""),
+    ("ms-pl", "microsoft public licen[sc]e", ""),
+    ("ms-rl", "microsoft reciprocal licen[sc]e", ""),
+    ("osl", "open software licen[sc]e", "1 0|2 0|2 1|3 0"),
+    ("afl", "academic free licen[sc]e", "2 0|2 1|3 0"),
+    ("qpl", "q public licen[sc]e", "1 0"),
+    ("public-domain", "(?:released (?:in)?to|in|dedicated to) the public domain", ""),
+]
+# Licence label, short name, versions, and whether the short name means nothing else. One that
+# does ("MIT", "Apache") counts only after a grant or before the word licence.
+SHORT_NAMES = [
+    ("gpl", "gpl", "1 0|2 0|3 0|1|2|3", True),
+    ("lgpl", "lgpl", "2 0|2 1|3 0|2|3", True),
+    ("agpl", "agpl", "1 0|3 0|3", True),
+    ("gfdl", "gfdl", "1 1|1 2|1 3", True),
+    ("apache", "apache", "1 0|1 1|2 0|2", False),
+    ("mit", "mit", "", False),
+    ("bsd", "bsd", "", False),
+    ("isc", "isc", "", False),
+    ("zlib", "zlib", "", False),
+    ("mpl", "mpl", "1 0|1 1|2 0", False),
+    ("epl", "epl", "1 0|2 0", False),
+    ("cddl", "cddl", "1 0|1 1", True),
+    ("eupl", "eupl", "1 0|1 1|1 2", True),
+    ("wtfpl", "wtfpl", "", True),
+    ("odbl", "odbl", "1 0", True),
+]
+# Names in SPDX tags that differ from the label.
+SPDX_NAMES = {"psf": "(?:psf|python)", "ogl": "ogl(?: uk)?"}
+# Licence label and words that only its text or notice has.
+SENTENCES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("mit", "permission is hereby granted free of charge"),
+    ("bsd-4", "all advertising materials mentioning features or use of this software must display"),
+    ("bsd-3", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd", "redistribution and use in source and binary forms"),
+    ("bsd-2", "bsd 2 clause"), ("bsd-2", "2 clause bsd"),
+    ("bsd-3", "bsd 3 clause"), ("bsd-3", "3 clause bsd"),
+    ("bsd-4", "bsd 4 clause"), ("bsd-4", "4 clause bsd"),
+    ("bsd-0", "0bsd"),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "the origin of this software must not be misrepresented"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "you may not use this file except in compliance with the licen[sc]e"),
+    ("apache-2.0", "terms and conditions for use reproduction and distribution"),
+    ("gpl", "the gnu general public licen[sc]e is a free copyleft licen[sc]e"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public licen[sc]e"),
+    ("cc0-1.0", "waived all copyright and related or neighbou?ring rights"),
+    ("artistic-1.0", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("openssl", "software developed by the openssl project for use in the openssl toolkit"),
+    ("ms-pl", "this licen[sc]e governs use of the accompanying software"),
+    ("wtfpl", "you just do what the fuck you want to"),
 ]
 # Phrases that always count, whatever other rules find around them.
 PHRASES = [("gpl", "gnu general public license"), ("apache", "apache license"), ("cc-by", "cc by"), ("mit", "mit license")]
-# Every rule needs one of these in the text.
-ANCHORS = ["licen", "cc by", "cc0", "public domain"]
-GRANT = "(?:licen[sc]ed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms of (?:the )?)?"
+# A text is scanned only if it has one of these or the keyword of a sentence; every match of
+# the other rules has one.
+ANCHORS = ["licen", "released under", "distributed under", "available under", "published under", "provided under", "covered under",
+           "gpl", "gfdl", "cddl", "eupl", "wtfpl", "odbl", "cc by", "cc0", "public domain", "creative commons", "bsd"]
+UNDER = "(?:licen[sc]ed|released|distributed|available|published|provided|covered) under (?:the |an? )?(?:terms of (?:the )?)?"
+GRANT = UNDER.replace(" under ", " (?:under|by) ")
+LATER = "(?: or (?:any )?later(?: version)?)?"
+# How notices of the Free Software Foundation's licences name the version.
+PUBLISHED = "(?:as published by the free software foundation (?:either )?)?"
 
 
 @dataclass(frozen=True)
@@ -82,27 +139,42 @@ class Rule:
     always: bool = False
 
 
+def keyword_of(pattern: str) -> str:
+    """The longest plain text that every match of ``pattern`` holds. Patterns have alternatives
+    only inside groups."""
+    left = re.sub(r"\[[^]]*\]", "\0", pattern)
+    while "(?:" in left:
+        left = re.sub(r"\(\?:[^()]*\)\??", "\0", left)
+    return max(re.sub(r".\?", "\0", left).split("\0"), key=len)
+
+
 def signature_rules() -> list[Rule]:
-    """All rules in order: tags, grants with and without a version, versioned names, names and
-    at last the phrases that always count."""
-    found = []
-    kinds = [
-        (1.0, True, lambda name, version: rf"spdx licen[sc]e identifier {name} {version}(?: only| or later)?"),
-        (0.98, True, lambda name, version: rf"{GRANT}(?:{name}) (?:version |v ?)?{version}(?: or (?:any )?later(?: version)?)?"),
-        (0.9, True, lambda name, version: rf"(?:{name}) (?:version |v ?)?{version}(?: or (?:any )?later(?: version)?)?"),
-        (0.95, False, lambda name, version: rf"{GRANT}(?:{name})"),
-        (0.8, False, lambda name, version: rf"(?:{name})"),
-    ]
-    for confidence, versioned, written in kinds:
-        for label, keyword, names, versions in LICENCES:
-            for version in versions.split("|") if versioned else ["0"]:
-                if versioned and version == "0":
-                    continue
-                tag = confidence == 1.0
-                found.append((label.split("-")[0] if tag else keyword, written(label.replace("-", " ") if tag else names, version),
-                              f"{label}-{version.replace(' ', '.')}" if versioned else label, confidence))
-    found = [(*rule, False) for rule in found] + [(phrase, phrase, label, 0.8, True) for label, phrase in PHRASES]
-    return [Rule(place, keyword, f"(?<= )(?:{pattern})(?= )", *rest) for place, (keyword, pattern, *rest) in enumerate(found)]
+    """All rules in order: tags, grants with a version, names with a version, sentences, grants
+    and names without a version, and at last the phrases that always count."""
+    tags, grants, versioned, plain_tags, plain_grants, plain = [], [], [], [], [], []
+    names = [(label, name, versions, GRANT, " " + PUBLISHED, True) for label, name, versions in LICENCES]
+    names += [(label, name, versions, UNDER, " ?", alone) for label, name, versions, alone in SHORT_NAMES]
+    for label, name, versions, grant, gap, alone in names:
+        tag = f"spdx licen[sc]e identifier {SPDX_NAMES.get(label, label.replace('-', ' '))}"
+        licence = "" if alone else " licen[sc]e"
+        for version in filter(None, versions.split("|")):
+            to, numbered = f"{label}-{version.replace(' ', '.')}", f"{name}{gap}(?:version |v ?)?{version}"
+            tags.append((tag, f"{tag} {version}(?: only| or later)?", to, 1.0))
+            grants.append((name, f"{grant}{numbered}{LATER}", to, 0.98))
+            versioned.append((name, f"{numbered}{licence}{LATER}", to, 0.9))
+        plain_tags.append((tag, tag, label, 1.0))
+        plain_grants.append((name, f"{grant}{name}", label, 0.95))
+        plain.append((name, f"{name}{licence}", label, 0.8))
+    sentences = [(words, words, label, 0.9) for label, words in SENTENCES]
+    found = [(*rule, False) for rule in dict.fromkeys(tags + plain_tags + grants + versioned + sentences + plain_grants + plain)]
+    found += [(phrase, phrase, label, 0.8, True) for label, phrase in PHRASES]
+    return [Rule(place, keyword_of(part), f"(?<= )(?:{pattern})(?= )", *rest) for place, (part, pattern, *rest) in enumerate(found)]
+
+
+def anchors() -> list[str]:
+    """Texts of which every match of a rule has at least one."""
+    keywords = [keyword_of(words) for _, words in SENTENCES]
+    return ANCHORS + [k for k in keywords if not any(a in k for a in ANCHORS)]
 
 
 def _spaces(text: Column) -> Column:
@@ -142,7 +214,7 @@ def licence_detections(docs: DataFrame, text: str = "text", into: str = "licence
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(lowered, ASCII_NON_WORD, " ")), F.lit(" "))
     words = F.col("_plain")
     anchored = F.lit(False)
-    for anchor in ANCHORS:
+    for anchor in anchors():
         anchored = anchored | F.contains(words, F.lit(anchor))
     tried = F.filter(rules, lambda r: F.contains(words, r["keyword"]))
     places = F.when(anchored, F.flatten(F.transform(tried, lambda r: _detections(words, r)))).otherwise(F.lit([]).cast(PLACES))

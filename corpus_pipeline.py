@@ -47,8 +47,8 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place of every piece of every document in training sequences."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json", True, 0))
+    """Token ids of every piece of every document, and its place in the training sequences."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json", True, 0), keep_ids=True)
 
 
 STAGES = [

@@ -86,9 +86,10 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every piece of every document in sequences of 1,024 tokens."""
-    packed = pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", True, 0))
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Place of every piece of every document in sequences of 1,024 tokens, and the crc32 of the
+    ids that stand there."""
+    packed = pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", True, 0), keep_ids=True)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_class_scores(spark: SparkSession, folder: str) -> DataFrame:

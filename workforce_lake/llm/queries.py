@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce_lake.llm.centroids import centroid_text, cluster_vectors
 from workforce_lake.llm.class_model import score_documents, train_class_model
 from workforce_lake.llm.decontamination import benchmark_hits
 from workforce_lake.llm.fingerprints import neighbour_likeness
@@ -21,6 +22,7 @@ from workforce_lake.llm.packing import pack_documents
 from workforce_lake.llm.quality import quality_score, train_quality_model
 from workforce_lake.llm.token_files import read_token_files, write_token_files
 from workforce_lake.llm.tokens import TokenizerFile
+from workforce_lake.llm.toxicity import toxicity_score, train_toxicity_model
 from workforce_lake.sources.storage import shared_work_dir
 
 
@@ -54,6 +56,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; learned from confirmed examples and unlabelled texts
+    outside fold 1 of 3."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    weights = train_toxicity_model(docs.where(id_remainder(3) != 1), labels.where(id_remainder(3) != 1))
+    return (docs.select("doc_id", "text").withColumn("score", toxicity_score(docs, weights))
+            .select("doc_id", (id_remainder(3) == 1).alias("held_out"), "score",
+                    (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies that each document belongs to, and whether it is the one kept."""
     groups = near_duplicate_groups(table(spark, folder, "documents"))
@@ -122,3 +135,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         labels(base).alias("base_labels"), labels(places).alias("labels"),
                         F.coalesce(F.array_max(F.transform(places, lambda p: p["confidence"])), F.lit(0.0)).alias("score"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with the distances and a digest of the centroid."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid_text(), 256).alias("centroid_sha256"))

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from workforce_lake.llm.sampling import sample_of_ids
 from workforce_lake.llm.words import in_blocks, mix, split_words, sum_by_document, word_hashes
 
+# Five n-grams per word take many times the memory of the text itself.
+BLOCK_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class FtrlSettings:
@@ -115,7 +118,7 @@ def train_ftrl(examples: list[tuple[np.ndarray, np.ndarray, int]], settings: Ftr
 def score_texts(texts: pa.Array, weights: np.ndarray, settings: FtrlSettings) -> np.ndarray:
     """Probability of good quality per text."""
     parts = []
-    for a, b in in_blocks(texts):
+    for a, b in in_blocks(texts, BLOCK_BYTES):
         grams, starts = hashed_ngrams(texts.slice(a, b - a), settings.bits)
         total = sum_by_document(weights[grams].sum(axis=1, dtype=np.float64), starts)
         per_gram = settings.scale / np.maximum(1, np.diff(starts) * 5)

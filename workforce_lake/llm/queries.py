@@ -84,16 +84,16 @@ def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
                        (n_hit > 0).alias("contaminated"))
 
 
-def tokenizer_file(name: str, keeps_spaces: bool, end_id: int) -> TokenizerFile:
+def tokenizer_file(name: str, keeps_spaces: bool, end_id: int, block_bytes: int = TokenizerFile.block_bytes) -> TokenizerFile:
     """A tokeniser of the folder that the environment variable TOKENIZER_DIR names."""
-    return TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], name), keeps_spaces, end_id)
+    return TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], name), keeps_spaces, end_id, block_bytes)
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenise all documents into seekable files in id order, and read them back: where each
     document starts, its number of ids and their crc32."""
     where = shared_work_dir(spark, "token-ids")
-    files = write_token_files(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", False, 1), where)
+    files = write_token_files(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", False, 1, 8 << 20), where)
     return (read_token_files(files, where)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
 
@@ -101,7 +101,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in sequences of 1,024 tokens, and the crc32 of the
     ids that stand there."""
-    packed = pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", True, 0), keep_ids=True)
+    packed = pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", True, 0, 8 << 20), keep_ids=True)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

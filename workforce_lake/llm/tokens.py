@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from workforce_lake.llm.words import filled, in_blocks
 
 CACHED_CHUNKS = 200_000
-BLOCK_BYTES = 4 << 20
 # White space on both sides of a space: the one case where a byte-level tokeniser does not
 # split before a space.
 UNSPLIT_SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
@@ -32,12 +31,14 @@ class TokenizerFile:
 
     ``keeps_spaces`` is for byte-level files, where a word takes the space before it along;
     without it, white space is dropped and letter case does not matter. ``end_id`` closes every
-    document.
+    document. ``block_bytes`` of text are encoded at a time: more of it repeats more words, which
+    saves time and takes memory.
     """
 
     path: str
     keeps_spaces: bool
     end_id: int
+    block_bytes: int = 4 << 20
 
 
 @dataclass
@@ -50,22 +51,51 @@ class _Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(self.file.path)
         self.tokenizer.encode_special_tokens = True
-
-    def encode(self, chunks: list[str], repeated: np.ndarray) -> list[bytes]:
-        """The ids of each chunk as little-endian 32-bit integers; ``repeated`` chunks are
-        remembered."""
+        vocabulary = self.tokenizer.get_vocab()
+        self.bounds = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, k in vocabulary.items():
+            self.bounds[k] = token.startswith("\u0120") if self.file.keeps_spaces else token.endswith("</w>")
+
+    def _one_by_one(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``chunks`` and how many each has."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(chunks))
+        return np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum()), sizes
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for chunks of letters alone. They are encoded as one text, where ids tell the
+        space before a word or the end of one; if those don't add up, one by one."""
+        between = "" if self.file.keeps_spaces else " "
+        ids, _ = self._one_by_one([between.join(words[k:k + 500]) for k in range(0, len(words), 500)])
+        at = np.flatnonzero(self.bounds[ids])
+        if len(at) != len(words):
+            return self._one_by_one(words)
+        return ids, np.diff(at, append=len(ids)) if self.file.keeps_spaces else np.diff(at, prepend=-1)
+
+    def encode(self, chunks: list[str], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and where those of each chunk start and how many they are; ``repeated``
+        chunks are remembered."""
         found = [self.cache.get(c) for c in chunks]
-        missing = [k for k, ids in enumerate(found) if ids is None]
+        missing = np.array([k for k, ids in enumerate(found) if ids is None], np.int64)
+        known = b"".join(ids for ids in found if ids is not None)
+        sizes = np.array([0 if ids is None else len(ids) // 4 for ids in found], np.int64)
+        first = np.cumsum(sizes) - sizes
         if len(self.cache) > CACHED_CHUNKS:
             self.cache.clear()
-        for start in range(0, len(missing), 20_000):
-            part = missing[start:start + 20_000]
-            encoded = self.tokenizer.encode_batch_fast([chunks[k] for k in part], add_special_tokens=False)
-            for k, e in zip(part, encoded):
-                found[k] = ids = np.array(e.ids, "<u4").tobytes()
-                if repeated[k]:
-                    self.cache[chunks[k]] = ids
-        return found
+        parts, done = [np.frombuffer(known, "<u4")], len(known) // 4
+        space = " " if self.file.keeps_spaces else ""
+        plain = np.array([chunks[k].startswith(space) and chunks[k][len(space):].isalpha() for k in missing], bool)
+        for group, encode in ((missing[plain], self._together), (missing[~plain], self._one_by_one)):
+            for at in range(0, len(group), 20_000):
+                part = group[at:at + 20_000]
+                ids, length = encode([chunks[k] for k in part])
+                ends = np.cumsum(length)
+                sizes[part], first[part] = length, done + ends - length
+                parts.append(ids)
+                done += len(ids)
+                for n in np.flatnonzero(repeated[part]):
+                    self.cache[chunks[part[n]]] = ids[ends[n] - length[n]:ends[n]].tobytes()
+        return np.concatenate(parts), first, sizes
 
 
 _ENCODERS: dict[TokenizerFile, _Encoder] = {}
@@ -95,12 +125,8 @@ def encode_documents(texts: pa.Array, file: TokenizerFile) -> tuple[np.ndarray,
     codes, starts, chunks = _chunks(filled(texts), file.keeps_spaces)
     seen = np.bincount(codes, minlength=len(chunks))
     used = np.flatnonzero(seen)
-    found = [b""] * len(chunks)
-    for k, ids in zip(used, encoder.encode([chunks[k] for k in used], seen[used] > 1)):
-        found[k] = ids
-    flat = np.frombuffer(b"".join(found), "<u4")
-    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-    first = np.cumsum(sizes) - sizes
+    first, sizes = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
+    flat, first[used], sizes[used] = encoder.encode([chunks[k] for k in used], seen[used] > 1)
     length = sizes[codes]
     done = np.concatenate([[0], np.cumsum(length)])
     bounds = done[starts]
@@ -112,10 +138,13 @@ def encode_documents(texts: pa.Array, file: TokenizerFile) -> tuple[np.ndarray,
 
 
 def encoded_blocks(batches: Iterator[pa.RecordBatch], file: TokenizerFile) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """``doc_id`` values, ids and starts of successive blocks of documents."""
+    """``doc_id`` values, ids and starts of successive blocks of documents. At the end the worker,
+    which may go on to other work, forgets the chunks it has met."""
     for batch in batches:
-        for a, b in in_blocks(batch.column("text"), BLOCK_BYTES):
+        for a, b in in_blocks(batch.column("text"), file.block_bytes):
             yield batch.column("doc_id").slice(a, b - a), *encode_documents(batch.column("text").slice(a, b - a), file)
+    if file in _ENCODERS:
+        _ENCODERS[file].cache.clear()
 
 
 def encode_plainly(text: str | None, file: TokenizerFile) -> list[int]:

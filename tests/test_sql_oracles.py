@@ -14,7 +14,9 @@ from workforce_lake.plans import (
     attrition,
     compensation,
     gold,
+    peers,
     quality,
+    shifts,
     statistics,
     surveys,
     time_log,
@@ -22,6 +24,8 @@ from workforce_lake.plans import (
 from workforce_lake.sources.extracts import LANDING_TABLES, extract_path
 
 SQL_BY_REPORT = {
+    "shift_log": shifts.SHIFT_LOG_SQL,
+    "attrition_among_peers": peers.ATTRITION_AMONG_PEERS_SQL,
     "handle_nulls": gold.HANDLE_NULLS_SQL,
     "standardize_case": gold.STANDARDIZE_CASE_SQL,
     "derive_tenure": gold.DERIVE_TENURE_SQL,

@@ -21,7 +21,9 @@ from workforce_lake.plans import (
     compensation,
     gold,
     modelling,
+    peers,
     quality,
+    shifts,
     statistics,
     surveys,
     time_log,
@@ -324,6 +326,12 @@ def landing_schema_check(spark: SparkSession, root: str | Workforce) -> DataFram
         MANAGER_SURVEY: w.manager_survey_raw.columns})
 
 
+def shift_log(spark: SparkSession, root: str | Workforce) -> DataFrame:
+    """One row per shift, night shifts included."""
+    w = _w(spark, root)
+    return shifts.shift_log(w.in_sheet, w.out_sheet)
+
+
 # Statistics and modelling
 
 def measure_correlations(spark: SparkSession, root: str | Workforce) -> DataFrame:
@@ -349,6 +357,22 @@ def attrition_risk_model(spark: SparkSession, root: str | Workforce) -> DataFram
     return result.scores
 
 
+def attrition_among_peers(spark: SparkSession, root: str | Workforce) -> DataFrame:
+    """Leavers per value of six factors against those expected among comparable employees."""
+    w = _w(spark, root)
+    return peers.attrition_among_peers(w.profile, w.attendance)
+
+
+def anonymous_feature_extract(spark: SparkSession, root: str | Workforce) -> DataFrame:
+    """Employee features without ids, in which ten employees or more share every visible profile."""
+    return peers.anonymous_feature_extract(_w(spark, root).features)
+
+
+def attrition_model_evaluation(spark: SparkSession, root: str | Workforce) -> DataFrame:
+    """How well the attrition model ranks employees it never saw, overall and per group."""
+    return modelling.evaluate_scores(modelling.train_attrition_model(_w(spark, root).features).holdout)
+
+
 def attrition_driver_importance(spark: SparkSession, root: str | Workforce) -> DataFrame:
     return modelling.attrition_driver_importance(_w(spark, root).features)
 

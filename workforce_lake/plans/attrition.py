@@ -189,16 +189,19 @@ ATTRITION_BY_SURVEY_SCORES_SQL = _turnover_by_sql(" UNION ALL ".join(
     f"SELECT '{sc}' AS score_name, {sc} AS score_value, is_attrited_last_year "
     f"FROM ({PROFILE_SQL})" for sc in SURVEY_SCORES), "score_name", "score_value")
 
-# Turnover by mean daily excess over the standard day.
-ATTRITION_BY_OVERTIME_BAND_SQL = _turnover_by_sql(
-    "SELECT CASE WHEN a.avg_seconds_worked IS NULL THEN 'no attendance' "
+# Employees with their survey scores and the band of their mean daily excess over the standard day.
+OVERTIME_PROFILE_SQL = (
+    "SELECT p.*, CASE WHEN a.avg_seconds_worked IS NULL THEN 'no attendance' "
     "WHEN p.cnt_standard_hours IS NULL THEN 'unknown' "
     "WHEN a.avg_seconds_worked - 3600 * p.cnt_standard_hours < 0 THEN '<0h' "
     "WHEN a.avg_seconds_worked - 3600 * p.cnt_standard_hours < 3600 THEN '0-1h' "
     "WHEN a.avg_seconds_worked - 3600 * p.cnt_standard_hours < 7200 THEN '1-2h' "
-    "ELSE '2h+' END AS cat_overtime_band, p.is_attrited_last_year "
+    "ELSE '2h+' END AS cat_overtime_band "
     f"FROM ({PROFILE_SQL}) p LEFT JOIN ({ATTENDANCE_SUMMARY_SQL}) a "
-    "ON p.employee_id = a.fk_employee", "cat_overtime_band")
+    "ON p.employee_id = a.fk_employee")
+
+# Turnover by mean daily excess over the standard day.
+ATTRITION_BY_OVERTIME_BAND_SQL = _turnover_by_sql(OVERTIME_PROFILE_SQL, "cat_overtime_band")
 
 # Turnover per tenth of the income distribution (equal incomes share a decile).
 ATTRITION_BY_INCOME_DECILE_SQL = (

@@ -35,7 +35,22 @@ from workforce_lake.sources.storage import (
 )
 
 STATE_COLUMNS = ("employee_id", "date", "ts_in", "ts_out")
+# Whether a later batch moved a time of a day that was complete.
+CORRECTED = "is_corrected"
 MONTH = "dt_month"
+STATE_DDL = f"employee_id int, date date, ts_in timestamp_ntz, ts_out timestamp_ntz, {CORRECTED} boolean, {MONTH} date"
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored days and those of a batch as one row per employee and date, with ``is_corrected``."""
+    both = (stored.withColumn("stored", F.struct("ts_in", "ts_out"))
+            .unionByName(batch.select(*STATE_COLUMNS), allowMissingColumns=True))
+    merged = both.groupBy("employee_id", "date").agg(
+        F.min("ts_in").alias("ts_in"), F.max("ts_out").alias("ts_out"),
+        F.coalesce(F.bool_or(CORRECTED), F.lit(False)).alias(CORRECTED), F.max("stored").alias("stored"))
+    was_complete = F.col("stored.ts_in").isNotNull() & F.col("stored.ts_out").isNotNull()
+    moved = (F.col("stored.ts_in") != F.col("ts_in")) | (F.col("stored.ts_out") != F.col("ts_out"))
+    return merged.withColumn(CORRECTED, F.col(CORRECTED) | F.coalesce(was_complete & moved, F.lit(False))).drop("stored")
 
 
 def _overwrite_months(df: DataFrame, path: str) -> None:
@@ -52,12 +67,21 @@ class TimeLogStore:
         self.state_path = table_path(self.root, "state")
         self.time_log_path = table_path(self.root, "time_log")
 
+    def _stored(self) -> DataFrame:
+        if not path_exists(self.spark, self.state_path):
+            return self.spark.createDataFrame([], STATE_DDL)
+        return self.spark.read.schema(STATE_DDL).parquet(self.state_path)
+
     def state(self) -> DataFrame:
         """Per employee and date: earliest in and latest out seen so far (either may be NULL)."""
-        if not path_exists(self.spark, self.state_path):
-            return self.spark.createDataFrame(
-                [], "employee_id int, date date, ts_in timestamp_ntz, ts_out timestamp_ntz")
-        return read_parquet(self.spark, self.state_path).select(*STATE_COLUMNS)
+        return self._stored().select(*STATE_COLUMNS)
+
+    def corrections(self) -> DataFrame:
+        """Per employee and month, the days whose clock-in or clock-out a batch moved after an
+        earlier batch had completed them. Later batches that complete a day, repeat its punches or
+        bring punches between its times are no corrections."""
+        return (self._stored().where(F.col(CORRECTED)).groupBy("employee_id", MONTH)
+                .agg(F.count(F.lit(1)).alias("cnt_days_changed")))
 
     def apply(self, in_batch: DataFrame, out_batch: DataFrame) -> list:
         """Merge one batch of both sheets (the id column and any subset of day columns).
@@ -72,15 +96,12 @@ class TimeLogStore:
         # One row per calendar month the batch touches: a handful of values.
         months = [r[MONTH] for r in batch.select(MONTH).distinct().collect()]
         if months:
-            current = (read_parquet(self.spark, self.state_path).where(F.col(MONTH).isin(months))
-                       if path_exists(self.spark, self.state_path) else None)
-            parts = batch if current is None else current.unionByName(batch)
-            merged = merge_punch_days(parts.drop(MONTH)).withColumn(
+            merged = merge_batch(self._stored().where(F.col(MONTH).isin(months)).drop(MONTH), batch).withColumn(
                 MONTH, F.trunc("date", "month"))
             staged_state = shared_work_dir(self.spark, "time-log-merge")
             merged.write.partitionBy(MONTH).parquet(staged_state)
             merged = read_parquet(self.spark, staged_state)
-            _overwrite_months(merged.select(*STATE_COLUMNS, MONTH), self.state_path)
+            _overwrite_months(merged.select(*STATE_COLUMNS, CORRECTED, MONTH), self.state_path)
             _overwrite_months(paired_days(merged).withColumn(MONTH, F.trunc("date", "month")),
                               self.time_log_path)
             delete_path(self.spark, staged_state)

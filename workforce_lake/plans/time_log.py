@@ -28,8 +28,9 @@ OUT_SIDE = "out"
 MIN_PUNCH_LENGTH = 19
 
 
-def sheet_punches(sheet: DataFrame) -> DataFrame:
-    """``(employee_id, ts)`` for the cells that may be punches; rows with a NULL id drop.
+def sheet_punches(sheet: DataFrame, with_id_only: bool = True) -> DataFrame:
+    """``(employee_id, ts)`` for the cells that may be punches; rows with a NULL id drop unless
+    ``with_id_only`` is off.
 
     The first column is the id whatever its name; ``sys_*`` columns are not punches. A cheap
     length test drops NA, blank and NULL cells before parsing; ``ts`` is NULL for the few
@@ -38,8 +39,9 @@ def sheet_punches(sheet: DataFrame) -> DataFrame:
     """
     key = parse_int(quoted(sheet.columns[0])).alias("employee_id")
     melted = melt_wide(sheet, key, value_columns(sheet), value_name="cell")
-    candidates = melted.where(F.col("employee_id").isNotNull()
-                              & (F.length("cell") >= MIN_PUNCH_LENGTH))
+    candidates = melted.where(F.length("cell") >= MIN_PUNCH_LENGTH)
+    if with_id_only:
+        candidates = candidates.where(F.col("employee_id").isNotNull())
     return candidates.select("employee_id", parse_punch("cell").alias("ts"))
 
 
@@ -149,19 +151,23 @@ def column_date_sql(col: str) -> str:
             f"THEN CAST(try_strptime(substr({col}, 5), '%Y_%m_%d') AS DATE) END")
 
 
-# Per employee and date: earliest clock-in and latest clock-out (either may be NULL).
-PUNCH_DAYS_SQL = f"""
-SELECT employee_id, CAST(ts AS DATE) AS date,
-       min(ts) FILTER (WHERE side = 'in') AS ts_in,
-       max(ts) FILTER (WHERE side = 'out') AS ts_out
-FROM (
+# Every punch of both sheets with its side; rows without an id and other cells are left out.
+PUNCHES_SQL = f"""
+SELECT * FROM (
   SELECT side,
          TRY_CAST(regexp_extract(trim(raw_id, ' '), '{INTEGER_PATTERN}', 1) AS INTEGER) AS employee_id,
          CASE WHEN regexp_full_match(trim(cell, ' '), '{PUNCH_PATTERN.strip("^$")}')
               THEN TRY_CAST(trim(cell, ' ') AS TIMESTAMP) END AS ts
   FROM ({_sheet_cells_sql("in_time", "in")} UNION ALL {_sheet_cells_sql("out_time", "out")})
 ) WHERE employee_id IS NOT NULL AND ts IS NOT NULL
-GROUP BY 1, 2
+"""
+
+# Per employee and date: earliest clock-in and latest clock-out (either may be NULL).
+PUNCH_DAYS_SQL = f"""
+SELECT employee_id, CAST(ts AS DATE) AS date,
+       min(ts) FILTER (WHERE side = 'in') AS ts_in,
+       max(ts) FILTER (WHERE side = 'out') AS ts_out
+FROM ({PUNCHES_SQL}) GROUP BY 1, 2
 """
 
 # The silver time log without audit columns.

@@ -46,6 +46,16 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
+# The writer options that these reader options restore: "" is quoted, NULL an empty cell.
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                     "encoding": "UTF-8", "escape": '"'}
+
+
+def write_csv_raw(df: DataFrame, path: str) -> None:
+    """Replace ``path`` with the rows of ``df`` as header CSV that ``read_csv_raw`` reads back unchanged."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table by directory or glob."""
     return spark.read.parquet(path)

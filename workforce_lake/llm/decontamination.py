@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from workforce_lake.llm.words import Words, in_blocks, split_plain_words
 
 WINDOW = 10
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 BENCHMARK_BLOCK_BYTES = 16 << 20
 SAMPLE_STEP = 8
 SPANS = "array<struct<first: long, last: long>>"
@@ -280,21 +280,30 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", in
 
 
 def cut_spans(text: str, spans: list[dict]) -> str:
-    """``text`` without the words of ``spans`` and what stands between them."""
+    """``text`` without the words of ``spans`` and what stands between them; spans may overlap."""
     places = [m.span() for m in PLAIN_WORD.finditer(text.translate(LOWER))]
-    kept, at = [], 0
-    for span in spans:
-        kept.append(text[at:places[span["first"]][0]])
-        at = places[span["last"]][1]
+    kept, at, last = [], 0, -2
+    for span in sorted(spans, key=lambda s: s["first"]):
+        if span["first"] > last + 1:
+            kept.append(text[at:places[span["first"]][0]])
+        last = max(last, span["last"])
+        at = places[last][1]
     return "".join(kept) + text[at:]
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with every benchmark passage cut out of ``text``; rows and columns stay."""
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([t if t is None or not s else cut_spans(t, s)
-                         for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
-
-    found = benchmark_hits(docs, benchmark, into="_leak")
-    cleaned = F.arrow_udf(cut, "string").asNondeterministic()("text", F.col("_leak.spans"))
-    return found.withColumn("text", cleaned).drop("_leak")
+    """``docs`` with every benchmark passage cut out of ``text``; rows and columns stay. A null text
+    stays null."""
+    blocks = benchmark_blocks(benchmark)
+
+    def cut(texts: pa.Array) -> pa.Array:
+        parts = [texts.slice(0, 0)]
+        for a, b in in_blocks(texts, SHARD_BYTES):
+            shard = texts.slice(a, b - a)
+            found = [spans_in_shard(shard, phrases.value).field("spans") for phrases in blocks]
+            hit = np.any([pc.list_value_length(spans).to_numpy(zero_copy_only=False) > 0 for spans in found], axis=0)
+            cleaned = [cut_spans(shard[k].as_py(), [s for spans in found for s in spans[k].as_py()]) for k in np.flatnonzero(hit).tolist()]
+            parts.append(pc.replace_with_mask(shard, pa.array(hit), pa.array(cleaned, shard.type)))
+        return pa.concat_arrays(parts)
+
+    return docs.withColumn("text", F.arrow_udf(cut, "string").asNondeterministic()("text"))

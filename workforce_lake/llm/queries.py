@@ -93,7 +93,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenise all documents into seekable files in id order, and read them back: where each
     document starts, its number of ids and their crc32."""
     where = shared_work_dir(spark, "token-ids")
-    files = write_token_files(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", False, 1, 8 << 20), where)
+    files = write_token_files(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", False, 1, 16 << 20), where)
     return (read_token_files(files, where)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
 

@@ -1,13 +1,16 @@
 """Score texts with a class-based n-gram language model.
 
 Words are tied to classes, and a text's probability is the product of class-to-class
-transitions and of each word's share of its class. Exchange clustering assigns the most
-frequent words: each word in turn moves to the class that raises the likelihood of the corpus
-most. The other words form classes by frequency, and all words below a count that only the
-corpus decides share one class.
-
-Counts come from the whole training corpus. Only the frequent words travel to every task;
-the counts of the rest stay a distributed table, which the rare words of the texts join.
+transitions and of each word's share of its class. Exchange clustering forms the classes: a
+word moves to the class that raises the likelihood of the corpus most. It starts with the most
+frequent words, moved one after another. Then every word of the corpus, those included, is moved
+in rounds: tasks count the classes beside each word and choose its best class against the class
+table of the round. A round moves only a share of the words, so that neighbours don't swap for ever.
+
+Counts come from the whole training corpus. The frequent words' counts travel to every task;
+the counts of the rest stay a distributed table, which the rare words of the texts join. A word's
+class stands in a slot table of at most 16 MB, at the word's hash. Once a corpus has more
+distinct words than slots, some words share a slot and so their class, but never their count.
 """
 
 from __future__ import annotations
@@ -27,28 +30,38 @@ from workforce_lake.llm.words import in_blocks, split_lower_words, sum_by_docume
 BINS_PER_E = 50.0
 
 
+# One task moves the words of this many slots; its table of neighbouring classes has a fixed size.
+RANGE = 1 << 16
+MOST_SLOTS = 1 << 24
+
+
 @dataclass(frozen=True)
 class ClassSettings:
-    """``frequent`` bounds the words sent to every task, ``clustered`` those that exchange
-    clustering assigns to ``classes``."""
+    """``frequent`` bounds the words whose counts are sent to every task. ``classes`` (at most 120)
+    start from the ``first`` most frequent words, in ``sweeps``; ``rounds`` then move all words,
+    one of ``shares`` parts of them in each."""
 
     frequent: int = 300_000
-    clustered: int = 2_000
     classes: int = 64
+    first: int = 2_000
     sweeps: int = 6
+    rounds: int = 4
+    shares: int = 2
     smoothing: float = 0.5
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Words with their counts and classes; transition log10 probabilities between classes.
+    """Frequent words with their counts; the class in each slot; transition log10 probabilities
+    between classes.
 
-    The last two classes are the rare words and the end of a text.
+    The last two classes are the slots without a training word and the end of a text, which has
+    the last slot.
     """
 
     words: pa.Array
     counts: np.ndarray
-    classes: np.ndarray
+    class_of_slot: np.ndarray
     transitions: np.ndarray
     log_class_mass: np.ndarray
     tokens: int
@@ -58,7 +71,7 @@ class ClassModel:
 
 def _blocks(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        for a, b in in_blocks(batch.column("text"), 16 << 20):
+        for a, b in in_blocks(batch.column("text")):
             yield batch.slice(a, b - a), split_lower_words(batch.column("text").slice(a, b - a))
 
 
@@ -123,10 +136,169 @@ def exchange_clusters(pairs: np.ndarray, words: int, classes: int, sweeps: int)
     return of
 
 
+def word_slots(vocabulary: pa.Array, slots: int) -> np.ndarray:
+    """The slot of each distinct word; ``slots`` is a power of two."""
+    return (word_hashes(vocabulary) & np.uint64(slots - 1)).astype(np.uint32)
+
+
+def slot_sequences(docs: DataFrame, slots: int) -> DataFrame:
+    """The ``text`` of ``docs`` as ``tokens``: slots as 32-bit integers, in blocks of whole texts.
+    The end of a text, ``slots``, stands before the first text of a block and after each."""
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _blocks(batches):
+            tokens = np.insert(word_slots(words.vocabulary, slots)[words.codes], words.starts, slots)
+            yield pa.record_batch({"tokens": pa.array([tokens.tobytes()], pa.binary())})
+
+    return docs.select("text").mapInArrow(sequences, "tokens binary")
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for tokens in batch.column("tokens"):
+            yield np.frombuffer(tokens.as_buffer(), np.uint32)
+
+
+def successor_counts(sequences: DataFrame, unit_of_slot: np.ndarray, units: int) -> np.ndarray:
+    """How often a token of each unit follows one of each unit, as a square matrix."""
+    shared = sequences.sparkSession.sparkContext.broadcast(unit_of_slot)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(units * units, np.int64)
+        for tokens in _tokens(batches):
+            unit = shared.value[tokens].astype(np.int64)
+            total += np.bincount(unit[:-1] * units + unit[1:], minlength=units * units)
+        pair = np.flatnonzero(total)
+        yield pa.record_batch({"pair": pair, "n": total[pair]})
+
+    table = sequences.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    matrix = np.zeros(units * units)
+    matrix[table["pair"].to_numpy()] = table["n"].to_numpy()
+    shared.unpersist()
+    return matrix.reshape(units, units)
+
+
+def best_classes(beside: np.ndarray, now: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class that suits each word best against the successor counts ``table`` of the classes.
+
+    ``beside`` has a row per word: how often each class stands before it, then how often after
+    it. ``now`` is its present class, whose counts include the word. Words can't join the last two classes.
+    """
+    classes = len(table) - 2
+
+    def weight(x: np.ndarray) -> np.ndarray:
+        return x * np.log(np.maximum(x, 1))
+
+    # Counts between each neighbour and each class that a word can join.
+    between = np.vstack([table[:, :classes], table[:classes].T])
+    word, neighbour = np.nonzero(beside)
+    n = beside[word, neighbour].astype(np.float64)
+    kinds, kind = np.unique(np.stack([neighbour, n]), axis=1, return_inverse=True)
+    there = between[kinds[0].astype(np.int64)]
+    rise = (weight(there + kinds[1][:, None]) - weight(there))[kind.ravel()]
+    own = now[word]
+    member = own < classes
+    here = between[neighbour[member], own[member]]
+    rise[member, own[member]] = weight(here) - weight(here - n[member])
+    gain = np.zeros((len(beside), classes))
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    if len(word):
+        gain[word[first]] = np.add.reduceat(rise, first, axis=0)
+    size = beside[:, :len(table)].sum(axis=1).astype(np.float64)
+    for total in (table.sum(axis=1)[:classes], table.sum(axis=0)[:classes]):
+        fall = weight(total + size[:, None]) - weight(total)
+        at = np.flatnonzero(now < classes)
+        fall[at, now[at]] = weight(total[now[at]]) - weight(total[now[at]] - size[at])
+        gain -= fall
+    return gain.argmax(axis=1)
+
+
+def move_words(sequences: DataFrame, class_of_slot: np.ndarray, table: np.ndarray, share: int, shares: int) -> np.ndarray:
+    """The class of every slot after the words of one share have moved to their best class.
+
+    Each task of the second step has one range of slots, so its memory is fixed, and blocks are
+    added up before they are sent, so a frequent word costs no more than any other.
+    """
+    slots, width = len(class_of_slot) - 1, 2 * len(table)
+    shared = sequences.sparkSession.sparkContext.broadcast(class_of_slot)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _tokens(batches):
+            at = np.flatnonzero((tokens % shares == share) & (tokens < slots))
+            cell = tokens[at] * np.uint32(width)
+            beside = shared.value[tokens]
+            cells, n = np.unique(np.concatenate([cell + beside[at - 1], cell + beside[at + 1] + np.uint32(width // 2)]),
+                                 return_counts=True)
+            part = cells // np.uint32(RANGE * width)
+            first = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
+            ends = np.append(first[1:], len(cells))
+            # Gaps between sorted cells and small counts compress well.
+            gaps = np.diff(cells, prepend=np.uint32(0))
+            gaps[first] = cells[first] - part[first] * np.uint32(RANGE * width)
+            n = n.astype(np.uint32)
+            yield pa.record_batch({"part": pa.array(part[first].astype(np.int32)),
+                                   "gaps": pa.array([gaps[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+                                   "n": pa.array([n[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beside, part = None, 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                if beside is None:
+                    beside, part = np.zeros(RANGE * width, np.int64), batch.column("part")[row].as_py()
+                cells = np.cumsum(np.frombuffer(batch.column("gaps")[row].as_buffer(), np.uint32), dtype=np.int64)
+                beside[cells] += np.frombuffer(batch.column("n")[row].as_buffer(), np.uint32)
+        if beside is None:
+            return
+        classes = shared.value[part * RANGE:(part + 1) * RANGE].copy()
+        beside = beside.reshape(RANGE, width)
+        for a in range(0, RANGE, 1024):
+            found = a + np.flatnonzero(beside[a:a + 1024].any(axis=1))
+            classes[found] = best_classes(beside[found], classes[found], table)
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "classes": pa.array([classes.tobytes()], pa.binary())})
+
+    moved = (sequences.mapInArrow(count, "part int, gaps binary, n binary").repartitionById(slots // RANGE, "part")
+             .mapInArrow(move, "part int, classes binary").collect())
+    after = class_of_slot.copy()
+    for r in moved:
+        after[r.part * RANGE:(r.part + 1) * RANGE] = np.frombuffer(r.classes, after.dtype)
+    shared.unpersist()
+    return after
+
+
+def first_classes(sequences: DataFrame, words: pa.Array, slots: int, settings: ClassSettings) -> np.ndarray:
+    """The class of every slot once the most frequent of ``words``, given in that order, are clustered."""
+    taken, at = np.unique(word_slots(words.slice(0, settings.first), slots), return_index=True)
+    taken = taken[np.argsort(at)]
+    unit = np.full(slots + 1, len(taken), np.int16)
+    unit[taken], unit[slots] = np.arange(len(taken)), len(taken) + 1
+    pairs = successor_counts(sequences, unit, len(taken) + 2)
+    classes = np.full(slots + 1, settings.classes, np.uint8)
+    classes[taken] = exchange_clusters(pairs, len(taken), settings.classes, settings.sweeps)[:len(taken)]
+    classes[slots] = settings.classes + 1
+    return classes
+
+
+def class_masses(counts: DataFrame, class_of_slot: np.ndarray, classes: int) -> np.ndarray:
+    """Sum of count + 0.5 over the words of each class, and over one word that training lacks."""
+    shared = counts.sparkSession.sparkContext.broadcast(class_of_slot)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes)
+        for batch in batches:
+            of = shared.value[word_slots(batch.column("word"), len(shared.value) - 1)]
+            total += np.bincount(of, batch.column("n").to_numpy() + 0.5, classes)
+        yield pa.record_batch({"class": np.arange(classes), "mass": total})
+
+    mass = np.full(classes, 0.5)
+    for r in counts.mapInArrow(add, "class long, mass double").groupBy("class").agg(F.sum("mass").alias("mass")).collect():
+        mass[r["class"]] += r.mass
+    mass[classes - 1] = 1.0
+    return mass
+
+
 def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> tuple[ClassModel, DataFrame]:
     """The model of the ``text`` of ``docs``, and the table of the rare words' counts
     (``word`` as a 64-bit hash, ``n``)."""
-    spark = docs.sparkSession
     documents = docs.count()
     counts = stored(word_counts(docs), "word-counts")
     size = F.floor(F.log("n") * BINS_PER_E)
@@ -145,43 +317,19 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
         words = pa.concat_arrays(words.chunks) if words.num_chunks else pa.array([], pa.string())
     n = frequent["n"].to_numpy()[order].astype(np.int64)
     tokens = sum(r.tokens for r in bins) + documents
-    vocabulary = sum(r.words for r in bins) + (documents > 0)
-
-    clustered = min(settings.clustered, len(n))
-    bands = np.log2(np.maximum(n[clustered:], 1)).astype(np.int64)
-    band_names, band = np.unique(bands, return_inverse=True)
-    units = clustered + len(band_names) + 2
-    unit = np.concatenate([np.arange(clustered), clustered + band.ravel()]).astype(np.int64)
-    shared = spark.sparkContext.broadcast((words, unit))
-
-    def successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, of = shared.value
-        for _, found in _blocks(batches):
-            here, before, last = _sequence(found, known, of, units)
-            pairs = np.concatenate([before * units + here, last * units + units - 1])
-            pair, count = np.unique(pairs, return_counts=True)
-            yield pa.record_batch({"pair": pair, "n": count.astype(np.int64)})
-
-    table = (docs.select("text").mapInArrow(successors, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .toArrow())
-    matrix = np.zeros(units * units)
-    matrix[table["pair"].to_numpy()] = table["n"].to_numpy()
-    matrix = matrix.reshape(units, units)
-    of = exchange_clusters(matrix, clustered, settings.classes, settings.sweeps)
-    classes = settings.classes + units - clustered
-    member = np.zeros((units, classes))
-    member[np.arange(units), of] = 1
-    between = member.T @ matrix @ member + settings.smoothing
+    distinct = sum(r.words for r in bins)
+
+    slots = min(MOST_SLOTS, max(RANGE, 1 << (4 * distinct).bit_length()))
+    sequences = stored(slot_sequences(docs, slots), "word-slots")
+    classes = settings.classes + 2
+    class_of_slot = first_classes(sequences, words, slots, settings)
+    for r in range(settings.rounds):
+        table = successor_counts(sequences, class_of_slot, classes)
+        class_of_slot = move_words(sequences, class_of_slot, table, r % settings.shares, settings.shares)
+    between = successor_counts(sequences, class_of_slot, classes) + settings.smoothing
     transitions = np.log10(between) - np.log10(between.sum(axis=1, keepdims=True))
-
-    of_word = of[unit]
-    mass = np.bincount(of_word, n + 0.5, classes)
-    rare_words = vocabulary - (documents > 0) - len(n)
-    rare_tokens = tokens - documents - n.sum()
-    mass[classes - 2] = rare_tokens + 0.5 * (rare_words + 1)
-    mass[classes - 1] = 1.0
-    model = ClassModel(words, n, of_word, transitions, np.log10(np.maximum(mass, 1e-300)), int(tokens), int(vocabulary),
-                       documents)
+    model = ClassModel(words, n, class_of_slot, transitions, np.log10(class_masses(counts, class_of_slot, classes)), int(tokens),
+                       int(distinct + (documents > 0)), documents)
     rare = counts.where(size < lowest) if lowest is not None else counts
 
     def hashed(column: pa.Array) -> pa.Array:
@@ -190,19 +338,6 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
     return model, rare.select(F.arrow_udf(hashed, "long")("word").alias("word"), "n")
 
 
-def _sequence(words, known: pa.Array, of: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit of each word, of the token before it, and of the last token of each text. Units end
-    with the rare words and the end of a text, which also stands before the first word."""
-    at = pc.fill_null(pc.index_in(words.vocabulary, value_set=known), -1).to_numpy(zero_copy_only=False)
-    here = np.where(at >= 0, np.append(of, units - 2)[at], units - 2)[words.codes]
-    before = np.concatenate([[units - 1], here[:-1]])[:len(here)]
-    filled = words.counts > 0
-    before[words.starts[:-1][filled]] = units - 1
-    last = np.full(len(filled), units - 1)
-    last[filled] = here[words.starts[1:][filled] - 1]
-    return here, before, last
-
-
 def score_documents(docs: DataFrame, model: ClassModel, rare_counts: DataFrame) -> DataFrame:
     """Log10 probabilities of the ``text`` of ``docs``.
 
@@ -214,15 +349,18 @@ def score_documents(docs: DataFrame, model: ClassModel, rare_counts: DataFrame)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        classes = len(m.transitions)
+        end_class, slots = len(m.transitions) - 1, len(m.class_of_slot) - 1
         log_count = np.append(np.log10(m.counts + 0.5), 0.0)
-        emission = np.append(log_count[:-1] - m.log_class_mass[m.classes], -m.log_class_mass[classes - 2])
         for batch, words in _blocks(batches):
             at = pc.fill_null(pc.index_in(words.vocabulary, value_set=m.words), -1).to_numpy(zero_copy_only=False)
-            here, before, last = _sequence(words, m.words, m.classes, classes)
+            here = m.class_of_slot[word_slots(words.vocabulary, slots)][words.codes]
+            follows = np.insert(here, words.starts, end_class)
+            steps = np.append(m.transitions[follows[:-1], follows[1:]], 0.0)
             place = at[words.codes]
             common = sum_by_document(log_count[place], words.starts)
-            by_class = sum_by_document(m.transitions[before, here] + emission[place], words.starts) + m.transitions[last, classes - 1]
+            # A text's steps: one into each word, and one into its end.
+            by_class = (common - sum_by_document(m.log_class_mass[here], words.starts)
+                        + sum_by_document(steps, words.starts + np.arange(batch.num_rows + 1)))
             owner = np.repeat(np.arange(batch.num_rows), words.counts)
             unknown = place < 0
             pairs, n = np.unique(owner[unknown] * max(1, len(words.vocabulary)) + words.codes[unknown], return_counts=True)

@@ -6,6 +6,7 @@ on every run. Landing files are header CSV read with every column as a nullable
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import tempfile
 import uuid
@@ -104,6 +105,22 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist, on the same file system."""
+    (a, fs), (b, _) = _hadoop_path(spark, source), _hadoop_path(spark, target)
+    if fs.exists(b):
+        raise FileExistsError(target)
+    fs.mkdirs(b.getParent())
+    if not fs.rename(a, b):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def modified_at(spark: SparkSession, path: str) -> dt.datetime:
+    """When a file or folder was last changed, in UTC."""
+    p, fs = _hadoop_path(spark, path)
+    return dt.datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000, dt.timezone.utc)
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or the folder set
     on the running context with ``setCheckpointDir``. A session that runs in one process and has

@@ -12,6 +12,8 @@ plus the partitions written since.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,8 @@ from workforce_lake.plans.gold import fact_attendance
 from workforce_lake.plans.time_log import IN_SIDE, OUT_SIDE, merge_punch_days, paired_days, side_partials
 from workforce_lake.sources.storage import (
     list_dirs,
+    modified_at,
+    move_path,
     path_exists,
     read_parquet,
     table_path,
@@ -121,6 +125,27 @@ def compact_changes(spark: SparkSession, work_root: str, min_batches: int = 1) -
     return newest
 
 
+def archive_replaced(spark: SparkSession, work_root: str, archive_root: str, today: dt.date, days: int = 7) -> list[str]:
+    """Move snapshots that a newer one replaced, and change-log partitions that the newest snapshot holds,
+    to ``archive_root`` if they were written ``days`` or more days ago; returns their names.
+
+    The newest snapshot, the newest partition and all younger states stay, so the stream can repeat its last
+    batch and queries on the current state go on.
+    """
+    upto, _ = _latest_snapshot(spark, work_root)
+    moved = []
+    for folder, prefix in (("snapshots", "upto="), ("changes", "batch_id=")):
+        root = table_path(work_root, folder)
+        numbers = sorted(int(n[len(prefix):]) for n in list_dirs(spark, root) if n.startswith(prefix) and n[len(prefix):].isdigit())
+        for n in numbers[:-1]:
+            name = f"{folder}/{prefix}{n}"
+            replaced = n < upto if folder == "snapshots" else n <= upto
+            if replaced and (today - modified_at(spark, table_path(work_root, name)).date()).days >= days:
+                move_path(spark, table_path(work_root, name), table_path(archive_root, name))
+                moved.append(name)
+    return moved
+
+
 def current_daily_attendance(spark: SparkSession, work_root: str) -> DataFrame:
     """``daily_attendance`` over the pairs seen so far."""
     return daily_attendance(fact_attendance(paired_days(current_punch_days(spark, work_root))))

@@ -214,6 +214,12 @@ def test_licences(spark, odd_docs):
     assert all(n == split_plain_words(pa.array([t], pa.string())).counts[0] for t, n in counts.items())
 
 
+def test_licences_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([("MIT License", 1, 2)], "text string, _plain int, _Places int")
+    row = licenses.licence_detections(docs).first()
+    assert (row._plain, row._Places, row.licences.places[0].label) == (1, 2, "mit")
+
+
 def shortest_match(pattern: str) -> str:
     """A text that the pattern of a licence rule matches as a whole, without its optional parts."""
     left = re.sub(r"\[(.)[^]]*\]", r"\1", pattern.removeprefix("(?<= )").removesuffix("(?= )"))

@@ -212,14 +212,16 @@ def licence_detections(docs: DataFrame, text: str = "text", into: str = "licence
     rules = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in vars(r).items()]) for r in signature_rules()])
     lowered = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(lowered, ASCII_NON_WORD, " ")), F.lit(" "))
-    words = F.col("_plain")
+    taken = {c.lower() for c in [*docs.columns, into]}
+    plain_name, places_name = (next(n for k in range(len(taken) + 1) if (n := name + "_" * k) not in taken) for name in ("_plain", "_places"))
+    words = F.col(plain_name)
     anchored = F.lit(False)
     for anchor in anchors():
         anchored = anchored | F.contains(words, F.lit(anchor))
     tried = F.filter(rules, lambda r: F.contains(words, r["keyword"]))
     places = F.when(anchored, F.flatten(F.transform(tried, lambda r: _detections(words, r)))).otherwise(F.lit([]).cast(PLACES))
-    found = docs.withColumn("_plain", plain).withColumn("_places", places)
-    covered = F.filter("_places", lambda d: d["always"] | ~F.exists(
-        "_places", lambda e: (e["place"] < d["place"]) & (e["first"] <= d["first"]) & (e["last"] >= d["last"])))
+    found = docs.withColumn(plain_name, plain).withColumn(places_name, places)
+    covered = F.filter(places_name, lambda d: d["always"] | ~F.exists(
+        places_name, lambda e: (e["place"] < d["place"]) & (e["first"] <= d["first"]) & (e["last"] >= d["last"])))
     n_words = F.when(words == "  ", 0).otherwise(_spaces(words) - 1).cast("long")
-    return found.withColumn(into, F.struct(n_words.alias("n_words"), covered.alias("places"))).drop("_plain", "_places")
+    return found.withColumn(into, F.struct(n_words.alias("n_words"), covered.alias("places"))).drop(plain_name, places_name)

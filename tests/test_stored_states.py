@@ -103,6 +103,17 @@ def test_corrections_of_complete_days(spark, tmp_root):
     assert [tuple(r) for r in store.corrections().collect()] == [(1, dt.date(2025, 1, 1), 2)]
 
 
+def test_a_batch_rewrites_only_its_weeks(spark, tmp_root):
+    store = TimeLogStore(spark, tmp_root)
+    at = "2025-01-{:02} {:02}:00:00".format
+    store.apply(sheet(spark, [("1", at(2, 8), at(29, 8))]), sheet(spark, [("1", at(2, 16), at(29, 16))]))
+    before = set(spark.read.parquet(store.state_path).where("date = '2025-01-02'").inputFiles())
+    assert store.apply(sheet(spark, [("1", at(30, 8))]), sheet(spark, [("1", at(30, 16))])) == [dt.date(2025, 1, 1)]
+    after = set(spark.read.parquet(store.state_path).inputFiles())
+    assert {f for f in before if "2024-12-30" in f} and {f for f in before if "2024-12-30" in f} <= after
+    assert [r.date.day for r in store.time_log().orderBy("date").collect()] == [2, 29, 30]
+
+
 def test_area_under_the_curve_counts_pairs(spark):
     choice = random.Random(3)
     rows = [(float(choice.random() < 0.3), choice.randrange(12) / 12, choice.choice("abc"), None if k % 7 == 0 else "x") for k in range(300)]

@@ -5,12 +5,13 @@ far, including days that have only one side yet, so a later batch can complete a
 a time. Merging is a min and a max, so batches may arrive in any order, the result equals a
 full rebuild, and applying the same batch twice changes nothing.
 
-Both stored tables, ``state`` and ``time_log``, are Parquet partitioned by ``dt_month``. A
+Both stored tables, ``state`` and ``time_log``, are Parquet partitioned by ``dt_week``. A
 batch is first reduced to one row per employee and date (kept in memory for two passes),
-then only the months it touches are read back (partition pruning), merged, staged under the
-shared checkpoint folder and written over exactly those month partitions (dynamic partition
-overwrite). A year of state is never rewritten for one month of punches. A merge that stops
-part-way is repaired by applying the same batch again.
+then only the weeks it touches are read back (partition pruning), merged, staged under the
+shared checkpoint folder and written over exactly those week partitions (dynamic partition
+overwrite). A month of punches also has night shifts that end in the next month and late
+corrections of the one before; with weeks these rewrite a few days, not two more months. A merge
+that stops part-way is repaired by applying the same batch again.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from workforce_lake.plans.time_log import (
 )
 from workforce_lake.sources.storage import (
     delete_path,
+    list_dirs,
     path_exists,
     read_parquet,
     shared_work_dir,
@@ -38,7 +40,8 @@ STATE_COLUMNS = ("employee_id", "date", "ts_in", "ts_out")
 # Whether a later batch moved a time of a day that was complete.
 CORRECTED = "is_corrected"
 MONTH = "dt_month"
-STATE_DDL = f"employee_id int, date date, ts_in timestamp_ntz, ts_out timestamp_ntz, {CORRECTED} boolean, {MONTH} date"
+WEEK = "dt_week"
+STATE_DDL = f"employee_id int, date date, ts_in timestamp_ntz, ts_out timestamp_ntz, {CORRECTED} boolean, {WEEK} date"
 
 
 def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -53,9 +56,9 @@ def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.withColumn(CORRECTED, F.col(CORRECTED) | F.coalesce(was_complete & moved, F.lit(False))).drop("stored")
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
+def _overwrite_weeks(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+     .option("compression", "zstd").partitionBy(WEEK).parquet(path))
 
 
 class TimeLogStore:
@@ -70,6 +73,8 @@ class TimeLogStore:
     def _stored(self) -> DataFrame:
         if not path_exists(self.spark, self.state_path):
             return self.spark.createDataFrame([], STATE_DDL)
+        if any(n.startswith(f"{MONTH}=") for n in list_dirs(self.spark, self.state_path)):
+            raise ValueError(f"{self.root} is stored by month; apply its batches to a new store")
         return self.spark.read.schema(STATE_DDL).parquet(self.state_path)
 
     def state(self) -> DataFrame:
@@ -80,33 +85,36 @@ class TimeLogStore:
         """Per employee and month, the days whose clock-in or clock-out a batch moved after an
         earlier batch had completed them. Later batches that complete a day, repeat its punches or
         bring punches between its times are no corrections."""
-        return (self._stored().where(F.col(CORRECTED)).groupBy("employee_id", MONTH)
+        return (self._stored().where(F.col(CORRECTED)).groupBy("employee_id", F.trunc("date", "month").alias(MONTH))
                 .agg(F.count(F.lit(1)).alias("cnt_days_changed")))
 
     def apply(self, in_batch: DataFrame, out_batch: DataFrame) -> list:
         """Merge one batch of both sheets (the id column and any subset of day columns).
 
-        Returns the months whose partitions were rewritten.
+        Returns the months that the batch has punches of.
         """
         batch = merge_punch_days(side_partials(in_batch, IN_SIDE)
                                  .unionByName(side_partials(out_batch, OUT_SIDE)))
-        # Kept for the two passes below (months, then merge); a lost block is recomputed.
-        batch = batch.withColumn(MONTH, F.trunc("date", "month")).persist(
+        # Kept for the two passes below (weeks, then merge); a lost block is recomputed.
+        batch = batch.withColumn(WEEK, F.trunc("date", "week")).persist(
             StorageLevel.MEMORY_AND_DISK)
-        # One row per calendar month the batch touches: a handful of values.
-        months = [r[MONTH] for r in batch.select(MONTH).distinct().collect()]
-        if months:
-            merged = merge_batch(self._stored().where(F.col(MONTH).isin(months)).drop(MONTH), batch).withColumn(
-                MONTH, F.trunc("date", "month"))
+        # One row per calendar week and month the batch touches: a handful of values.
+        touched = batch.select(WEEK, F.trunc("date", "month").alias(MONTH)).distinct().collect()
+        if touched:
+            weeks = sorted({r[WEEK] for r in touched})
+            merged = merge_batch(self._stored().where(F.col(WEEK).isin(weeks)).drop(WEEK), batch).withColumn(
+                WEEK, F.trunc("date", "week"))
             staged_state = shared_work_dir(self.spark, "time-log-merge")
-            merged.write.partitionBy(MONTH).parquet(staged_state)
+            # In the order of employees, and with zstd, the tables take less space.
+            (merged.sortWithinPartitions(WEEK, "employee_id").write.option("compression", "zstd")
+             .partitionBy(WEEK).parquet(staged_state))
             merged = read_parquet(self.spark, staged_state)
-            _overwrite_months(merged.select(*STATE_COLUMNS, CORRECTED, MONTH), self.state_path)
-            _overwrite_months(paired_days(merged).withColumn(MONTH, F.trunc("date", "month")),
-                              self.time_log_path)
+            _overwrite_weeks(merged.select(*STATE_COLUMNS, CORRECTED, WEEK), self.state_path)
+            _overwrite_weeks(paired_days(merged).withColumn(WEEK, F.trunc("date", "week")),
+                             self.time_log_path)
             delete_path(self.spark, staged_state)
         batch.unpersist()
-        return sorted(months)
+        return sorted({r[MONTH] for r in touched})
 
     def time_log(self) -> DataFrame:
         """The stored time log: days with both sides, silver columns without audit."""

@@ -26,7 +26,7 @@ from workforce_lake.plans.serving import gold_frames, gold_refresh
 from workforce_lake.plans.shifts import shift_log
 from workforce_lake.plans.workforce import Workforce
 from workforce_lake.sources.extracts import LANDING_TABLES, extract_path, read_extract
-from workforce_lake.sources.storage import read_csv_raw, table_path, write_csv_raw
+from workforce_lake.sources.storage import csv_writer_like, read_csv_raw, table_path, write_csv_raw
 
 DAYS = [dt.date(2025, m, 1) for m in range(1, 7)]
 LOAD = "employee_id int, cat_department string, lvl_job int, sys_source string"
@@ -151,6 +151,18 @@ def lake(spark, odd_dir, tmp_path_factory):
     return roots, lakehouse_refresh(spark, *roots[:3])
 
 
+def test_compressed_landing_files_keep_their_values(spark, tmp_root):
+    rows = Counter({("1", 'a "b", c'): 2, ("2", ""): 1, (None, "two\nlines"): 1, ("3", None): 1})
+    first, again = f"{tmp_root}/first.csv", f"{tmp_root}/again.csv"
+    write_csv_raw(spark.createDataFrame(list(rows.elements()), "id string, note string").coalesce(1), first, "snappy")
+    stored = read_csv_raw(spark, first)
+    csv_writer_like(stored)(stored, again)
+    for path in (first, again):
+        found = read_csv_raw(spark, path)
+        assert rows_of(found) == rows
+        assert all(f.endswith(".csv.snappy") for f in found.inputFiles())
+
+
 def test_accounting_equals_sql_and_adds_up(spark, lake, odd_dir):
     found = {r.table_name: tuple(r) for r in refresh_row_accounting(spark, lake[1], lake[0][1]).collect()}
     db = duckdb.connect()

@@ -26,6 +26,8 @@ from workforce_lake.llm.words import filled, in_blocks, sum_by_document
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
+# A block takes some fifty times its size in memory, more with many languages.
+BLOCK_BYTES = 1 << 20
 RESULT = "struct<lang: string, share: double, mixture: array<struct<lang: string, share: double>>>"
 
 # ASCII letters keep their lower-case byte, other ASCII becomes a space, UTF-8 bytes stay.
@@ -90,7 +92,7 @@ def learn_languages(docs: DataFrame, settings: MixtureSettings = MixtureSettings
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs):
                 of_lang = batch.column("text").filter(pa.array(langs == lang))
-                for a, b in in_blocks(of_lang):
+                for a, b in in_blocks(of_lang, BLOCK_BYTES):
                     counted = np.bincount(trigrams(of_lang.slice(a, b - a))[0], minlength=BUCKETS)
                     totals[lang] = totals.get(lang, 0) + counted
         for lang, counted in totals.items():
@@ -177,7 +179,7 @@ def language_mixture(docs: DataFrame, models: LanguageModels, text: str = "text"
     def detect(texts: pa.Array) -> pa.Array:
         known = shared.value
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        parts = [mixtures(texts.slice(a, b - a), known, settings) for a, b in in_blocks(texts)]
+        parts = [mixtures(texts.slice(a, b - a), known, settings) for a, b in in_blocks(texts, BLOCK_BYTES)]
         shares = np.concatenate(parts) if parts else np.zeros((0, len(known.languages)))
         rows = []
         for row, ok in zip(shares, lettered):

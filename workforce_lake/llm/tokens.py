@@ -63,8 +63,9 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum()), sizes
 
     def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for chunks of letters alone. They are encoded as one text, where ids tell the
-        space before a word or the end of one; if those don't add up, one by one."""
+        """The same for chunks of letters alone or, where words keep their space, without white space inside.
+        They are encoded as one text, where ids tell the space before a word or the end of one; if those
+        don't add up, one by one."""
         between = "" if self.file.keeps_spaces else " "
         ids, _ = self._one_by_one([between.join(words[k:k + 500]) for k in range(0, len(words), 500)])
         at = np.flatnonzero(self.bounds[ids])
@@ -83,18 +84,21 @@ class _Encoder:
         if len(self.cache) > CACHED_CHUNKS:
             self.cache.clear()
         parts, done = [np.frombuffer(known, "<u4")], len(known) // 4
-        space = " " if self.file.keeps_spaces else ""
-        plain = np.array([chunks[k].startswith(space) and chunks[k][len(space):].isalpha() for k in missing], bool)
+        if self.file.keeps_spaces:
+            plain = np.array([chunks[k][:1] == " " and chunks[k].split() == [chunks[k][1:]] for k in missing.tolist()], bool)
+        else:
+            plain = np.array([chunks[k].isalpha() for k in missing.tolist()], bool)
         for group, encode in ((missing[plain], self._together), (missing[~plain], self._one_by_one)):
             for at in range(0, len(group), 20_000):
                 part = group[at:at + 20_000]
-                ids, length = encode([chunks[k] for k in part])
+                ids, length = encode([chunks[k] for k in part.tolist()])
                 ends = np.cumsum(length)
                 sizes[part], first[part] = length, done + ends - length
                 parts.append(ids)
                 done += len(ids)
-                for n in np.flatnonzero(repeated[part]):
-                    self.cache[chunks[part[n]]] = ids[ends[n] - length[n]:ends[n]].tobytes()
+                raw, kept = ids.tobytes(), repeated[part]
+                for k, a, b in zip(part[kept].tolist(), (4 * (ends - length)[kept]).tolist(), (4 * ends[kept]).tolist()):
+                    self.cache[chunks[k]] = raw[a:b]
         return np.concatenate(parts), first, sizes
 
 
@@ -126,7 +130,7 @@ def encode_documents(texts: pa.Array, file: TokenizerFile) -> tuple[np.ndarray,
     seen = np.bincount(codes, minlength=len(chunks))
     used = np.flatnonzero(seen)
     first, sizes = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
-    flat, first[used], sizes[used] = encoder.encode([chunks[k] for k in used], seen[used] > 1)
+    flat, first[used], sizes[used] = encoder.encode([chunks[k] for k in used.tolist()], seen[used] > 1)
     length = sizes[codes]
     done = np.concatenate([[0], np.cumsum(length)])
     bounds = done[starts]

@@ -33,6 +33,8 @@ BINS_PER_E = 50.0
 # One task moves the words of this many slots; its table of neighbouring classes has a fixed size.
 RANGE = 1 << 16
 MOST_SLOTS = 1 << 24
+# Text is split and scored in blocks of this size, whose arrays take many times as much memory.
+BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class ClassModel:
 
 def _blocks(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        for a, b in in_blocks(batch.column("text")):
+        for a, b in in_blocks(batch.column("text"), BLOCK_BYTES):
             yield batch.slice(a, b - a), split_lower_words(batch.column("text").slice(a, b - a))
 
 

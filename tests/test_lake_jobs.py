@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from workforce_lake import jobs
 from workforce_lake.operators.columns import audit_columns
@@ -209,3 +212,16 @@ def test_incremental_merge_equals_full_rebuild(spark, small_dir):
     got = sorted(map(tuple, store.time_log().collect()))
     assert got == sorted(map(tuple, time_log_frame(ins, outs).collect()))
     assert len(got) == len({(r[0], r[1]) for r in got})
+
+
+def test_clock_sheets_are_stored_without_dictionaries(spark, tmp_root):
+    """Punches hardly repeat, so a wide sheet is written plainly; the labels of narrow tables repeat."""
+    punches = [f"2024-01-02 09:00:{s:02d}" for s in range(40)]
+    sheet = spark.createDataFrame([("1", p) for p in punches], "employee_id string, day string").coalesce(1)
+    sheet = sheet.select("*", *[F.col("day").alias(f"day_{i}") for i in range(110)])
+    for name, df, has_dictionary in (("sheet", sheet, False), ("labels", sheet.select("employee_id", "day"), True)):
+        path = table_path(tmp_root, name)
+        write_parquet(df, path)
+        assert sorted(r.day for r in read_parquet(spark, path).collect()) == punches
+        stored = pq.ParquetFile(next(Path(path).glob("*.parquet"))).metadata.row_group(0).column(0)
+        assert stored.has_dictionary_page is has_dictionary

@@ -155,6 +155,16 @@ def test_words_with_punctuation_are_encoded_together():
     assert [ids[a:a + n].tolist() for a, n in zip(first, length)] == [encoder.tokenizer.encode(c, add_special_tokens=False).ids for c in chunks]
 
 
+def test_words_with_marks_after_them_are_encoded_together():
+    encoder, sizes = tokens._Encoder(word_level()), []
+    alone = encoder._one_by_one
+    encoder._one_by_one = lambda chunks: (sizes.append(len(chunks)), alone(chunks))[1]
+    chunks = [f"{a}{b}{mark}" for a in "abcdefghij" for b in "klmnopqrst" for mark in (",", "!!", ".", "...")]
+    ids, first, length = encoder.encode(chunks, np.zeros(len(chunks), bool))
+    assert sum(sizes) == 1
+    assert [ids[a:a + n].tolist() for a, n in zip(first, length)] == [encoder.tokenizer.encode(c, add_special_tokens=False).ids for c in chunks]
+
+
 def test_packing_places_every_token_once(spark, odd_docs, no_docs):
     packed = packing.pack_documents(odd_docs, byte_level(), keep_ids=True).toPandas()
     expected = sum(len(tokens.encode_plainly(r.text, byte_level())) for r in odd_docs.collect())

@@ -9,8 +9,10 @@ with array operations. Frequent chunks stay cached in the worker.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -62,15 +64,16 @@ class _Encoder:
         sizes = np.fromiter(map(len, encoded), np.int64, len(chunks))
         return np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum()), sizes
 
-    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _together(self, words: list[str], ends: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """The same for chunks of letters alone or, where words keep their space, without white space inside.
         They are encoded as one text, where ids tell the space before a word or the end of one; if those
-        don't add up, one by one."""
+        don't add up, one by one. Chunks of letters and the marks after them have two ``ends`` each."""
         between = "" if self.file.keeps_spaces else " "
         ids, _ = self._one_by_one([between.join(words[k:k + 500]) for k in range(0, len(words), 500)])
         at = np.flatnonzero(self.bounds[ids])
-        if len(at) != len(words):
+        if len(at) != ends * len(words):
             return self._one_by_one(words)
+        at = at[ends - 1::ends]
         return ids, np.diff(at, append=len(ids)) if self.file.keeps_spaces else np.diff(at, prepend=-1)
 
     def encode(self, chunks: list[str], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,9 +89,13 @@ class _Encoder:
         parts, done = [np.frombuffer(known, "<u4")], len(known) // 4
         if self.file.keeps_spaces:
             plain = np.array([chunks[k][:1] == " " and chunks[k].split() == [chunks[k][1:]] for k in missing.tolist()], bool)
+            marked = np.zeros(len(missing), bool)
         else:
             plain = np.array([chunks[k].isalpha() for k in missing.tolist()], bool)
-        for group, encode in ((missing[plain], self._together), (missing[~plain], self._one_by_one)):
+            # Marks after a word are a word of their own.
+            marked = ~plain & np.array([chunks[k].rstrip(string.punctuation).isalpha() for k in missing.tolist()], bool)
+        for group, encode in ((missing[plain], self._together), (missing[marked], partial(self._together, ends=2)),
+                              (missing[~plain & ~marked], self._one_by_one)):
             for at in range(0, len(group), 20_000):
                 part = group[at:at + 20_000]
                 ids, length = encode([chunks[k] for k in part.tolist()])
